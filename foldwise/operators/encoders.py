@@ -125,10 +125,9 @@ def binary_encode(train: DataFrame, test: DataFrame, cols: Sequence[str],
         F.greatest(F.length(F.bin(F.col("_nc") - 1 + F.col("_hn"))), F.lit(1)).alias("_w"))
     out = rows.join(codes, ["column", "value"], "left").join(F.broadcast(width), "column")
     code = F.coalesce(F.col("code"), F.col("_null_code")).cast("int")
-    return out.select(
-        id_col, "column", code.alias("code"),
-        F.transform(F.sequence(F.col("_w") - 1, F.lit(0), F.lit(-1)),
-                    lambda i: F.shiftright(code, i).bitwiseAND(F.lit(1))).alias("bits"))
+    return out.select(id_col, "column", code.alias("code"), "_w").select(
+        id_col, "column", "code",
+        F.expr("transform(sequence(_w - 1, 0, -1), i -> shiftright(code, i) & 1)").alias("bits"))
 
 
 def value_counts(train: DataFrame, cols: Sequence[str], id_col: str = "id") -> DataFrame:

@@ -265,6 +265,6 @@ w AS (SELECT c.col, c.nc, GREATEST(length(bin(c.nc - 1 + h.hn)), 1) AS w
 coded AS (SELECT r.id, r.col, CAST(COALESCE(codes.code, w.nc) AS INTEGER) AS code, w.w
           FROM rows_ r JOIN w ON w.col = r.col LEFT JOIN codes ON codes.col = r.col AND codes.val = r.val)
 SELECT id, col AS "column", code,
-       list_transform(range(w - 1, -1, -1), i -> CAST((code >> i) & 1 AS INTEGER)) AS bits
+       list_transform(range(w - 1, -1, -1), lambda i: CAST((code >> i) & 1 AS INTEGER)) AS bits
 FROM coded
 """
