@@ -102,14 +102,14 @@ def oversample(df: DataFrame, id_col: str = "id", label_col: str = "target",
 
 def class_weights(df: DataFrame, id_col: str = "id", label_col: str = "target") -> DataFrame:
     """Balanced weight N / (K n_c) per row and the negatives/positives ratio."""
-    sizes = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
-    totals = sizes.agg(F.sum("_n").alias("_N"), F.count(F.lit(1)).alias("_K"),
-                       F.sum(F.when(F.col(label_col) == 1, F.col("_n"))).alias("_pos"),
-                       F.sum(F.when(F.col(label_col) != 1, F.col("_n"))).alias("_neg"))
+    sizes = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_cn"))
+    totals = sizes.agg(F.sum("_cn").alias("_total"), F.count(F.lit(1)).alias("_K"),
+                       F.sum(F.when(F.col(label_col) == 1, F.col("_cn"))).alias("_pos"),
+                       F.sum(F.when(F.col(label_col) != 1, F.col("_cn"))).alias("_neg"))
     return (df.select(id_col, label_col)
             .join(F.broadcast(sizes), label_col).crossJoin(F.broadcast(totals))
             .select(id_col, label_col,
-                    (F.col("_N") / (F.col("_K") * F.col("_n"))).alias("weight"),
+                    (F.col("_total") / (F.col("_K") * F.col("_cn"))).alias("weight"),
                     F.try_divide(F.col("_neg").cast("double"), F.col("_pos")).alias("pos_weight")))
 
 
