@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
@@ -16,7 +18,9 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     for name in os.listdir(data_dir):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=names)
 
 
 def _norm(v):
@@ -24,8 +28,14 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
