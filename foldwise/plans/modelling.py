@@ -763,3 +763,21 @@ def successive_halving(spark: SparkSession, data_dir: str, n: int = 27, eta: int
             break
         alive, budget, rnd = order[:keep_n], budget * eta, rnd + 1
     return spark.createDataFrame(rows, "round int, candidate int, budget double, score double, kept boolean")
+
+
+# ----------------------------------------------------------------------------- SQL checks
+
+VARIANCE_FILTER_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", var_pop({c}) AS variance, COALESCE(var_pop({c}) > 0.001, false) AS kept FROM tab_train"
+    for c in NUM_COLS)
+
+ANOVA_SELECT_SQL = "WITH l AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS col, target, {c} AS x FROM tab_train WHERE {c} IS NOT NULL" for c in NUM_COLS) + """),
+g AS (SELECT col, target, COUNT(*) AS n, AVG(x) AS m, SUM(x * x) AS ss FROM l GROUP BY col, target),
+t AS (SELECT col, COUNT(*) AS nn, AVG(x) AS mm FROM l GROUP BY col),
+f AS (SELECT g.col, (SUM(g.n * (g.m - t.mm) * (g.m - t.mm)) / (COUNT(*) - 1))
+                    / (SUM(g.ss - g.n * g.m * g.m) / (MAX(t.nn) - COUNT(*))) AS f_stat
+      FROM g JOIN t ON t.col = g.col GROUP BY g.col)
+SELECT col AS "column", f_stat, CAST(ROW_NUMBER() OVER (ORDER BY f_stat DESC, col) AS INTEGER) AS rank,
+       ROW_NUMBER() OVER (ORDER BY f_stat DESC, col) <= 5 AS selected FROM f
+"""

@@ -121,3 +121,35 @@ def run_stream_best(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("_b"))
     return best.select("family", F.col("completed").cast("long"), F.col("_b.run_id").alias("best_run_id"),
                        F.col("_b.cv_score").alias("best_score"), F.col("_b.started_at").alias("best_started_at"))
+
+
+# ----------------------------------------------------------------------------- SQL checks
+
+BAR_STREAM_CANDLES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bars), w AS (SELECT *, timestamp - timestamp % 300 AS window_start FROM b)
+SELECT asset_id, window_start, arg_min(open, timestamp) AS open, MAX(high) AS high, MIN(low) AS low,
+       arg_max(close, timestamp) AS close, SUM(volume) AS volume, COUNT(*) AS bars
+FROM w GROUP BY asset_id, window_start
+"""
+
+KEYSTROKE_STREAM_PROGRESS_SQL = """
+WITH l AS (SELECT *, LAG(up_time) OVER (PARTITION BY id ORDER BY event_id) AS prev_up FROM (SELECT DISTINCT * FROM keystrokes))
+SELECT id, COUNT(*) AS events, MAX(event_id) AS last_event_id, arg_max(word_count, event_id) AS words,
+       COUNT(*) FILTER (WHERE down_time - prev_up > 2000) AS long_pauses, MAX(up_time) - MIN(down_time) AS typing_ms
+FROM l GROUP BY id
+"""
+
+PREDICTION_STREAM_UPSERT_SQL = """
+SELECT experiment, dataset, id, fold, pred, saved_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY experiment, dataset, id ORDER BY saved_at DESC) AS rn
+  FROM predictions) WHERE rn = 1
+"""
+
+RUN_STREAM_BEST_SQL = """
+WITH r AS (SELECT DISTINCT * FROM runs),
+d AS (SELECT *, regexp_replace(exp_name, '_trial_[0-9]+$', '') AS family FROM r
+      WHERE upper(trim(status)) = 'COMPLETE' AND cv_score IS NOT NULL),
+o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY family ORDER BY cv_score DESC, started_at, run_id) AS rn,
+             COUNT(*) OVER (PARTITION BY family) AS completed FROM d)
+SELECT family, completed, run_id AS best_run_id, cv_score AS best_score, started_at AS best_started_at FROM o WHERE rn = 1
+"""
