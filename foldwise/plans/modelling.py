@@ -781,3 +781,66 @@ f AS (SELECT g.col, (SUM(g.n * (g.m - t.mm) * (g.m - t.mm)) / (COUNT(*) - 1))
 SELECT col AS "column", f_stat, CAST(ROW_NUMBER() OVER (ORDER BY f_stat DESC, col) AS INTEGER) AS rank,
        ROW_NUMBER() OVER (ORDER BY f_stat DESC, col) <= 5 AS selected FROM f
 """
+
+
+# ----------------------------------------------------------------------------- neighbour-based jobs
+
+def _scaled_numeric(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Median-filled numeric columns standardised with training means and population stds."""
+    med = column_quantiles(train, NUM_COLS, [0.5]).collect()
+    medians = {r["column"]: r["q0"] for r in med}
+    filled_train = train.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) for c in NUM_COLS])
+    st = filled_train.agg(*[x for c in NUM_COLS for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
+    return rows.select(*[c for c in rows.columns if c not in NUM_COLS], *[
+        ((F.coalesce(F.col(c), F.lit(medians[c])) - F.lit(st[f"m_{c}"])) / F.lit(st[f"s_{c}"] or 1.0)).alias(c)
+        for c in NUM_COLS])
+
+
+def knn_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Out-of-fold inverse-distance class-1 probability of the 5 nearest training rows (exact search)."""
+    from foldwise.operators.neighbours import nearest_neighbours
+    train, test = train_test(spark, data_dir)
+    refs = _scaled_numeric(train, mod_folds(train.select("id", "target", *NUM_COLS), 5))
+    queries = _scaled_numeric(train, mod_folds(train.select("id", *NUM_COLS), 5)).unionByName(
+        _scaled_numeric(train, test.select("id", *NUM_COLS).withColumn("fold", F.lit(None).cast("int"))))
+    nn = nearest_neighbours(queries, refs, NUM_COLS, k,
+                            exclude=lambda d: F.coalesce(d["q_fold"] == d["r_fold"], F.lit(False)))
+    nn = nn.join(refs.select(F.col("id").alias("r_id"), F.col("target").alias("_y")), "r_id")
+    zero = F.col("dist") == 0
+    agg = nn.groupBy("q_id").agg(
+        F.count_if(zero).alias("_z"), F.sum(F.when(zero & (F.col("_y") == 1), 1.0).otherwise(0.0)).alias("_z1"),
+        F.sum(F.when(~zero, 1.0 / F.col("dist"))).alias("_w"),
+        F.sum(F.when(~zero & (F.col("_y") == 1), 1.0 / F.col("dist")).otherwise(0.0)).alias("_w1"))
+    p = F.when(F.col("_z") > 0, F.col("_z1") / F.col("_z")).otherwise(F.col("_w1") / F.col("_w"))
+    return queries.select(F.col("id").alias("q_id")).join(agg, "q_id", "left").select(
+        F.col("q_id").alias("id"), p.alias("knn_p1"))
+
+
+def smote(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Synthetic minority rows on segments from a minority row to one of its 5 nearest minority rows."""
+    from foldwise.functions.prefix import row_ranks
+    from foldwise.operators.neighbours import nearest_neighbours
+    train = read_table(spark, data_dir, "tab_train")
+    med = {r["column"]: r["q0"] for r in column_quantiles(train, NUM_COLS, [0.5]).collect()}
+    minority = train.where(F.col("target") == 1)
+    raw = minority.select("id", *[F.coalesce(F.col(c), F.lit(med[c])).alias(c) for c in NUM_COLS])
+    scaled = _scaled_numeric(train, minority.select("id", *NUM_COLS))
+    nn = nearest_neighbours(scaled, scaled, NUM_COLS, k, exclude=lambda d: d["q_id"] == d["r_id"])
+    counts = train.groupBy("target").count().collect()
+    big = max(r["count"] for r in counts)
+    small = minority.count()
+    need = big - small
+    q, rem = divmod(need, max(small, 1))
+    ranked = row_ranks(raw.select("id"), [], seeded_hash(seed, "id"), ["id"])
+    plan = ranked.select("id", (F.lit(q) + F.when(F.col("rank0") < rem, 1).otherwise(0)).alias("_copies")) \
+        .where(F.col("_copies") > 0).select("id", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_c"))
+    plan = plan.withColumn("_pick", (F.pmod(seeded_hash(f"{seed}/n", "id", "_c"), F.lit(k)) + 1).cast("int")) \
+        .withColumn("step", unit_uniform(f"{seed}/s", "id", "_c"))
+    chosen = plan.join(nn.select(F.col("q_id").alias("id"), F.col("r_id").alias("neighbour_id"),
+                                 F.col("rank").alias("_pick")), ["id", "_pick"])
+    src = raw.select("id", *[F.col(c).alias(f"s_{c}") for c in NUM_COLS])
+    nbr = raw.select(F.col("id").alias("neighbour_id"), *[F.col(c).alias(f"n_{c}") for c in NUM_COLS])
+    out = chosen.join(src, "id").join(nbr, "neighbour_id")
+    return out.select(F.col("id").alias("source_id"), "neighbour_id", "step", *[
+        (F.col(f"s_{c}") + F.col("step") * (F.col(f"n_{c}") - F.col(f"s_{c}"))).alias(c) for c in NUM_COLS],
+        F.lit(1).cast("long").alias("target"))

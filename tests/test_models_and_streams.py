@@ -57,3 +57,29 @@ def test_naive_bayes_and_lda_probabilities(spark, sf0001):
     assert set(r["model"] for r in nb.select("model").distinct().collect()) == {"multinomial", "bernoulli", "gaussian"}
     da = modelling.discriminant_analysis(spark, sf0001)
     assert da.where(F.col("pred").isNull()).count() == 0
+
+
+def test_knn_matches_brute_force(spark):
+    from foldwise.operators.neighbours import nearest_neighbours
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(300, 3))
+    pts[:60] = pts[0]  # many identical points in one cell
+    rows = [(i, i % 3, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "id long, fold int, a double, b double, c double")
+    nn = nearest_neighbours(df, df, ["a", "b", "c"], 4,
+                            exclude=lambda d: d["q_fold"] == d["r_fold"], cells_per_axis=4).collect()
+    got = {}
+    for r in nn:
+        got.setdefault(r["q_id"], []).append((r["rank"], r["r_id"]))
+    for i in range(300):
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        cand = sorted((d[j], j) for j in range(300) if j % 3 != i % 3)[:4]
+        assert [j for _, j in sorted(got[i])] == [j for _, j in cand]
+
+
+def test_smote_rows_on_segments(spark, sf0001):
+    out = modelling.smote(spark, sf0001).collect()
+    train = spark.read.parquet(f"{sf0001}/tab_train.parquet")
+    counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+    assert len(out) == max(counts.values()) - min(counts.values())
+    assert all(0 <= r["step"] < 1 for r in out)
