@@ -844,3 +844,91 @@ def smote(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> Dat
     return out.select(F.col("id").alias("source_id"), "neighbour_id", "step", *[
         (F.col(f"s_{c}") + F.col("step") * (F.col(f"n_{c}") - F.col(f"s_{c}"))).alias(c) for c in NUM_COLS],
         F.lit(1).cast("long").alias("target"))
+
+
+# ----------------------------------------------------------------------------- correlated families and RFE
+
+def reduce_correlated_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """For each family of correlated numeric columns, score the members, their first principal
+    component and a k-means cluster id by single-feature out-of-fold AUC, and keep the best.
+
+    Families, components and clusters are fitted on the training rows: rows whose values are copied
+    column by column from other rows (as in a partly synthetic test table) would hide the correlation."""
+    raw_train = read_table(spark, data_dir, "tab_train")
+    train = mod_folds(raw_train, 5)
+    med = {r["column"]: r["q0"] for r in column_quantiles(train, NUM_COLS, [0.5]).collect()}
+    filled = train.select("id", "target", "fold", *[F.coalesce(F.col(c), F.lit(med[c])).alias(c) for c in NUM_COLS])
+    # correlation on observed pairs: imputed medians would dilute it
+    r = selection.pairwise_r(raw_train, NUM_COLS)
+    parent = {c: c for c in NUM_COLS}
+
+    def find(c):
+        while parent[c] != c:
+            c = parent[c]
+        return c
+    for (a, b), v in r.items():
+        if v is not None and abs(v) >= threshold:
+            parent[find(a)] = find(b)
+    families: dict[str, list[str]] = {}
+    for c in NUM_COLS:
+        families.setdefault(find(c), []).append(c)
+    rows = []
+    for fam_id, members in enumerate(m for m in families.values() if len(m) > 1):
+        st = filled.agg(*[x for c in members for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
+        center = {c: st[f"m_{c}"] for c in members}
+        scale = {c: st[f"s_{c}"] or 1.0 for c in members}
+        _, vecs = _principal_axes(filled, members, center, scale)
+        z = [(F.col(c) - F.lit(center[c])) / F.lit(scale[c]) for c in members]
+        fam = filled.withColumn("_pc", sum(z[i] * float(vecs[i, 0]) for i in range(len(members))))
+        assemble = VectorAssembler(inputCols=members, outputCol="features")
+        km = KMeans(k=min(5, max(2, len(members) + 1)), seed=42, featuresCol="features",
+                    predictionCol="_cluster").fit(assemble.transform(filled))
+        fam = km.transform(assemble.transform(fam)).drop("features") \
+            .withColumn("_cluster", F.col("_cluster").cast("double"))
+        cands = members + ["_pc", "_cluster"]
+        aucs = {x["feature"]: x["cv_auc"] for x in selection.single_feature_auc(fam, cands).collect()}
+        best = max(cands, key=lambda c: (aucs[c], c))
+        names = {"_pc": f"family{fam_id}_pc1", "_cluster": f"family{fam_id}_cluster"}
+        rows += [(fam_id, ",".join(members), names.get(c, c), float(aucs[c]), c == best) for c in cands]
+    return spark.createDataFrame(rows, "family int, members string, candidate string, cv_auc double, kept boolean")
+
+
+def rfecv_consensus(spark: SparkSession, data_dir: str, min_features: int = 10, step: float = 0.2,
+                    consensus: int = 2) -> DataFrame:
+    """Recursive elimination with 2-fold cross-validation under three models; a feature removed by at
+    least ``consensus`` models is dropped.
+
+    Each step fits one model per fold, scores the held-out fold and ranks features by the fold-averaged
+    importance (|coefficient| times the feature's standard deviation for the linear model); the lowest
+    ``step`` share is removed. A model keeps the feature set with the best pooled out-of-fold AUC."""
+    data, feats = feature_data(spark, data_dir)
+    rows_all = data.where(F.col("dataset") == "oof").drop("features").withColumn(
+        "fold", F.pmod(F.col("id"), F.lit(2)).cast("int")).cache()
+    sd_row = rows_all.agg(*[F.stddev_pop(c).alias(c) for c in feats]).first()
+    sd = {c: sd_row[c] or 0.0 for c in feats}
+    models = {"logistic": tr.logistic(0.01), "forest": tr.forest(50, 6), "boosted": tr.gbt(20, 3)}
+    removed_by: dict[str, list[str]] = {f: [] for f in feats}
+    for name, make in models.items():
+        cols, history = list(feats), []
+        while True:
+            vec = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(rows_all)
+            parts, imp = [], np.zeros(len(cols))
+            for f in range(2):
+                m = make().fit(vec.where(F.col("fold") != f))
+                val = m.transform(vec.where(F.col("fold") == f))
+                parts.append(val.select("target", tr.positive_probability(val).alias("pred")))
+                imp += (np.abs(m.coefficients.toArray()) * np.array([sd[c] for c in cols])
+                        if name == "logistic" else m.featureImportances.toArray())
+            pooled = grouped_auc(parts[0].unionByName(parts[1]), [], "pred", "target").first()["auc"]
+            history.append((list(cols), pooled))
+            if len(cols) <= min_features:
+                break
+            n_drop = min(len(cols) - min_features, max(1, int(step * len(cols))))
+            weakest = set(sorted(range(len(cols)), key=lambda i: (imp[i], cols[i]))[:n_drop])
+            cols = [c for i, c in enumerate(cols) if i not in weakest]
+        best_cols = max(history, key=lambda h: (h[1] or 0.0, len(h[0])))[0]
+        for f in feats:
+            if f not in best_cols:
+                removed_by[f].append(name)
+    return spark.createDataFrame([(f, len(v), ",".join(v), len(v) >= consensus) for f, v in removed_by.items()],
+                                 "feature string, removals int, removed_by string, dropped boolean")

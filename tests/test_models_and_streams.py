@@ -83,3 +83,16 @@ def test_smote_rows_on_segments(spark, sf0001):
     counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
     assert len(out) == max(counts.values()) - min(counts.values())
     assert all(0 <= r["step"] < 1 for r in out)
+
+
+def test_correlated_family_keeps_one_candidate(spark, sf0001):
+    rows = modelling.reduce_correlated_groups(spark, sf0001).collect()
+    # num_9 is an exact linear function of num_3, so the two always share a family
+    fams = {r["family"]: r["members"].split(",") for r in rows}
+    assert any({"num_3", "num_9"} <= set(m) for m in fams.values())
+    for fam, members in fams.items():
+        cands = [r for r in rows if r["family"] == fam]
+        assert len(cands) == len(members) + 2
+        assert sum(r["kept"] for r in cands) == 1
+        best = max(r["cv_auc"] for r in cands)
+        assert [r["cv_auc"] for r in cands if r["kept"]] == [best]
