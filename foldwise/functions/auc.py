@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row
 from foldwise.functions.prefix import _as_list, prefix_sums
 
 
@@ -45,7 +46,7 @@ def roc_points(df: DataFrame, group_cols, score_col: str, label_col: str) -> Dat
     counts = prefix_sums(score_counts(df, group_cols, score_col, label_col),
                          group_cols, ["score"], ["neg", "pos"])
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    joined = counts.join(totals, group_cols, "inner") if group_cols else counts.crossJoin(totals)
+    joined = counts.join(totals, group_cols, "inner") if group_cols else attach_row(counts, totals)
     return joined.select(
         *group_cols, F.col("score").alias("threshold"),
         F.try_divide(F.col("_N") - F.col("neg_before"), F.col("_N").cast("double")).alias("fpr"),

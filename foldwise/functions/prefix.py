@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row
+
 DEFAULT_BUCKETS = 256
 
 
@@ -36,7 +38,7 @@ def quantile_buckets(df: DataFrame, group_cols: Sequence[str], key_col: str,
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(key_col).cast("double"), probs, 2000).alias("_edges"))
-    keyed = df.join(edges, group_cols, "left") if group_cols else df.crossJoin(edges)
+    keyed = df.join(edges, group_cols, "left") if group_cols else attach_row(df, edges)
     return keyed.withColumn(
         bucket_col,
         F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row
 from foldwise.functions.prefix import _as_list, prefix_sums
 
 
@@ -33,7 +34,7 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: Sequence[f
         ((F.col("n") - 1) * F.lit(float(p)) - F.floor((F.col("n") - 1) * F.lit(float(p)))).alias("frac"))
         for i, p in enumerate(probs)])
     sized = sizes.select(*group_cols, "n", targets.alias("_t"))
-    joined = counts.join(sized, group_cols) if group_cols else counts.crossJoin(F.broadcast(sized))
+    joined = counts.join(sized, group_cols) if group_cols else attach_row(counts, sized)
     start, end = F.col("_c_before"), F.col("_c_before") + F.col("_c")
     hits = joined.select(*group_cols, "n", F.explode(F.filter(F.transform(
         "_t", lambda t: F.struct(t["i"].alias("i"), t["frac"].alias("frac"),

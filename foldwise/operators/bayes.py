@@ -15,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import repeat_over
+
 
 def _oof(stats: DataFrame, keys: Sequence[str], value_cols: Sequence[str], k: int, fold_col: str = "fold"):
-    spark = stats.sparkSession
-    folds = F.broadcast(spark.range(k).select(F.col("id").cast("int").alias(fold_col)))
     tot = stats.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    return tot.crossJoin(folds).join(stats, [*keys, fold_col], "left").select(
+    return repeat_over(tot, [(f,) for f in range(k)], [(fold_col, "int")]).join(stats, [*keys, fold_col], "left").select(
         *keys, fold_col, *[(F.col(f"_t_{c}") - F.coalesce(F.col(c), F.lit(0))).alias(c) for c in value_cols])
 
 
@@ -32,7 +32,6 @@ def naive_bayes_text(docs: DataFrame, terms: DataFrame, k: int = 5, alpha: float
     count). The vocabulary of each fold's model is the terms of its training
     documents. Class priors are the training class shares.
     """
-    spark = docs.sparkSession
     docs = docs.withColumn("target", F.col("target").cast("double"))
     occ = terms.join(docs, id_col)
     n_class = docs.groupBy(fold_col, "target").agg(F.count(F.lit(1)).alias("nd"))
@@ -45,9 +44,9 @@ def naive_bayes_text(docs: DataFrame, terms: DataFrame, k: int = 5, alpha: float
     # vocabulary of a fold's model: terms with any training occurrence outside the fold
     vocab = per.groupBy(fold_col, "term").agg(F.sum("c").alias("_tc")).where(F.col("_tc") > 0)
     v_size = vocab.groupBy(fold_col).agg(F.count(F.lit(1)).alias("_V"))
-    classes = spark.createDataFrame([(0.0,), (1.0,)], "target double")
+    classes = [(0.0,), (1.0,)], [("target", "double")]
     # every vocabulary term gets a row for both classes (count 0 when unseen in a class)
-    per = vocab.select(fold_col, "term").crossJoin(F.broadcast(classes)) \
+    per = repeat_over(vocab.select(fold_col, "term"), *classes) \
         .join(per, [fold_col, "target", "term"], "left").fillna(0, ["c"])
     if kind == "multinomial":
         totals = per.groupBy(fold_col, "target").agg(F.sum("c").alias("_tot"))
@@ -70,7 +69,7 @@ def naive_bayes_text(docs: DataFrame, terms: DataFrame, k: int = 5, alpha: float
         doc_terms = doc_terms.withColumn("x", F.lit(1.0))
     ll = doc_terms.join(logp, [fold_col, "term"]).groupBy(id_col, fold_col, "target").agg(
         F.sum(F.col("x") * F.col("_lp")).alias("_ll"))
-    scores = docs.select(id_col, fold_col).crossJoin(F.broadcast(classes)).join(prior, [fold_col, "target"]) \
+    scores = repeat_over(docs.select(id_col, fold_col), *classes).join(prior, [fold_col, "target"]) \
         .join(ll, [id_col, fold_col, "target"], "left").select(
             id_col, "target", (F.col("_prior") + F.coalesce("_ll", F.lit(0.0))).alias("_s"))
     wide = scores.groupBy(id_col).agg(F.max(F.when(F.col("target") == 1, F.col("_s"))).alias("s1"),

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row, repeat_over
 from foldwise.functions.hashing import seeded_hash
 from foldwise.functions.prefix import prefix_sums, quantile_buckets
 
@@ -142,7 +143,7 @@ def frequency_encode(train: DataFrame, test: DataFrame, cols: Sequence[str],
     n = train.agg(F.count(F.lit(1)).alias("_N"))
     counts = value_counts(train, cols, id_col)
     rows = long_form(_both(train, test, id_col, cols), id_col, cols)
-    return rows.join(counts, ["column", "value"], "left").crossJoin(F.broadcast(n)).select(
+    return attach_row(rows.join(counts, ["column", "value"], "left"), n).select(
         id_col, "column",
         F.coalesce(F.log1p(F.col("cnt") / F.col("_N")), F.lit(0.0)).alias("freq"))
 
@@ -293,7 +294,7 @@ def oof_encode(train: DataFrame, test: DataFrame, cols: Sequence[str], formula:
 
     fold_tot = train.groupBy(fold_col).agg(F.count(F.lit(1)).alias("_fn"), F.sum(y).alias("_fs"))
     all_tot = fold_tot.agg(F.sum("_fn").alias("_an"), F.sum("_fs").alias("_as"))
-    priors = folds.join(fold_tot, fold_col, "left").crossJoin(all_tot).select(
+    priors = attach_row(folds.join(fold_tot, fold_col, "left"), all_tot).select(
         fold_col,
         ((F.col("_as") - F.coalesce("_fs", F.lit(0.0))) / (F.col("_an") - F.coalesce("_fn", F.lit(0))))
         .alias("_pf") if fold_prior else (F.col("_as") / F.col("_an")).alias("_pf"))
@@ -303,7 +304,7 @@ def oof_encode(train: DataFrame, test: DataFrame, cols: Sequence[str], formula:
     stats = rows_train.where(F.col("value").isNotNull()).groupBy("column", "value", fold_col).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_s"))
     totals = stats.groupBy("column", "value").agg(F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"))
-    per_fold = (totals.crossJoin(folds)
+    per_fold = (repeat_over(totals, [(f,) for f in range(k)], [(fold_col, "int")])
                 .join(stats, ["column", "value", fold_col], "left")
                 .join(priors, fold_col)
                 .select("column", "value", fold_col,
@@ -318,8 +319,7 @@ def oof_encode(train: DataFrame, test: DataFrame, cols: Sequence[str], formula:
     test_map = per_fold.groupBy("column", "value").agg(F.avg("_enc").alias("_tenc"))
     mean_prior = priors.agg(F.avg("_pf").alias("_mp"))
     rows_test = long_form(test, id_col, cols, null_as_value=null_as_value)
-    enc_test = (rows_test.join(test_map, ["column", "value"], "left")
-                .crossJoin(F.broadcast(mean_prior))
+    enc_test = (attach_row(rows_test.join(test_map, ["column", "value"], "left"), mean_prior)
                 .select(id_col, "column", F.coalesce("_tenc", "_mp").alias(out_col)))
     return enc_train.unionByName(enc_test)
 
@@ -335,24 +335,21 @@ def ordered_target_encode(train: DataFrame, test: DataFrame, col: str, n_perm: i
     is still spread over many tasks. Test rows get the training target mean
     of their value (mu if unseen). A null is its own value.
     """
-    spark = train.sparkSession
     mu = train.agg(F.avg(F.col(target_col).cast("double")).alias("_mu"))
-    perms = F.broadcast(spark.range(n_perm).select(F.col("id").cast("int").alias("_perm")))
     value = F.coalesce(F.col(col).cast("string"), F.lit(NULL_TOKEN))
-    rows = (train.select(id_col, value.alias("value"), F.col(target_col).cast("double").alias("_y"))
-            .crossJoin(perms)
+    rows = (repeat_over(train.select(id_col, value.alias("value"), F.col(target_col).cast("double").alias("_y")),
+                        [(p,) for p in range(n_perm)], [("_perm", "int")])
             .withColumn("_key", seeded_hash(seed, "_perm", id_col))
             .withColumn("_one", F.lit(1)))
     ranked = prefix_sums(rows, ["_perm", "value"], ["_key", id_col], ["_one", "_y"],
                          bucket=F.shiftright(F.col("_key"), 52))
     c = F.col("_one_before").cast("double")
     w = F.lit(1.0) / (F.lit(1.0) + F.exp(-c / F.lit(s)))
-    enc = ranked.crossJoin(F.broadcast(mu)).select(
+    enc = attach_row(ranked, mu).select(
         id_col, (F.col("_mu") * (F.lit(1.0) - w) + w * F.col("_y_before") / (c + F.lit(1.0))).alias("_e"))
     enc_train = enc.groupBy(id_col).agg(F.avg("_e").alias("enc"))
     means = train.groupBy(value.alias("value")).agg(F.avg(F.col(target_col).cast("double")).alias("_m"))
-    enc_test = (test.select(id_col, value.alias("value")).join(means, "value", "left")
-                .crossJoin(F.broadcast(mu))
+    enc_test = (attach_row(test.select(id_col, value.alias("value")).join(means, "value", "left"), mu)
                 .select(id_col, F.coalesce("_m", "_mu").alias("enc")))
     return enc_train.unionByName(enc_test)
 

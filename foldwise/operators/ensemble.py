@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.auc import grouped_auc
+from foldwise.functions.fanout import repeat_over
 from foldwise.functions.prefix import prefix_sums
 
+# (candidate id, blend weights) columns of a weight search
+WEIGHT_COLS = [("cand", "int"), ("w", "array<double>")]
+
 
 def adjust_probabilities(df: DataFrame, decimals: int = 4, boost: float = 0.8, shift: float = 0.02,
                          snap: float = 0.01) -> DataFrame:
@@ -83,10 +87,12 @@ def tune_postprocessing(scored: DataFrame, n_candidates: int = 300, seed: int =
     if metric != "accuracy":
         raise ValueError(f"unsupported metric {metric!r}")
     spark = scored.sparkSession
-    cands = spark.createDataFrame(postprocessing_candidates(n_candidates, seed),
-                                  "candidate int, temperature double, weights array<double>, thresholds array<double>")
-    # the candidate table has a fixed, parameter-sized number of rows
-    rows = scored.select("pred", "target").crossJoin(F.broadcast(cands))
+    entries = postprocessing_candidates(n_candidates, seed)
+    cand_cols = [("candidate", "int"), ("temperature", "double"), ("weights", "array<double>"),
+                 ("thresholds", "array<double>")]
+    cands = spark.createDataFrame(entries, ", ".join(f"{n} {t}" for n, t in cand_cols))
+    # the candidate list has a fixed, parameter-sized number of entries
+    rows = repeat_over(scored.select("pred", "target"), entries, cand_cols)
     proba = postprocess(F.col("pred"), F.col("temperature"), F.col("weights"), F.col("thresholds"))
     hits = rows.select("candidate", (argmax_label(proba) == F.col("target")).cast("double").alias("_hit"))
     acc = hits.groupBy("candidate").agg(F.avg("_hit").alias("metric"))
@@ -95,9 +101,10 @@ def tune_postprocessing(scored: DataFrame, n_candidates: int = 300, seed: int =
     th_mean = F.aggregate("thresholds", F.lit(0.0), lambda a, x: a + x) / F.size("thresholds")
     th_var = F.aggregate("thresholds", F.lit(0.0), lambda a, x: a + (x - th_mean) * (x - th_mean)) / F.size("thresholds")
     out = out.withColumn("objective", F.col("metric") - F.lit(reg) * (pen + th_var))
-    best = out.agg(F.max_by("candidate", F.struct("objective", (-F.col("candidate")).alias("_c"))).alias("_best"))
-    return out.crossJoin(best).select("candidate", "temperature", "weights", "thresholds", "metric", "objective",
-                                      (F.col("candidate") == F.col("_best")).alias("best"))
+    best = out.agg(F.max_by("candidate", F.struct("objective", (-F.col("candidate")).alias("_c")))
+                   .alias("_best")).first()["_best"]
+    return out.select("candidate", "temperature", "weights", "thresholds", "metric", "objective",
+                      (F.col("candidate") == F.lit(best).cast("int")).alias("best"))
 
 
 def prior_rebalance(df: DataFrame) -> DataFrame:
@@ -186,10 +193,8 @@ def complete_rows(scored_wide: DataFrame, experiments: Sequence[str]) -> DataFra
 
 
 def _score_weight_table(rows: DataFrame, cands: list[tuple[int, list[float]]]) -> dict[int, float]:
-    spark = rows.sparkSession
-    table = spark.createDataFrame(cands, "cand int, w array<double>")
-    # parameter-sized candidate table
-    scored = rows.crossJoin(F.broadcast(table)).select(
+    # parameter-sized candidate list
+    scored = repeat_over(rows, cands, WEIGHT_COLS).select(
         "cand", "target", F.aggregate(F.zip_with("w", "preds", lambda a, b: a * b), F.lit(0.0),
                                       lambda s, v: s + v).alias("score"))
     return {r["cand"]: r["auc"] for r in grouped_auc(scored, ["cand"], "score", "target").collect()}
@@ -237,11 +242,9 @@ def greedy_ensemble(rows: DataFrame, experiments: Sequence[str], max_steps: int
     counts = [0] * k
     history: list[tuple[int, str, float]] = []
     current = -math.inf
-    spark = rows.sparkSession
     for step in range(1, max_steps + 1):
-        table = spark.createDataFrame([(i, [float(c + (1 if j == i else 0)) for j, c in enumerate(counts)])
-                                       for i in range(k)], "cand int, w array<double>")
-        scored = rows.crossJoin(F.broadcast(table)).select(
+        table = [(i, [float(c + (1 if j == i else 0)) for j, c in enumerate(counts)]) for i in range(k)]
+        scored = repeat_over(rows, table, WEIGHT_COLS).select(
             "cand", "target", F.aggregate(F.zip_with("w", "preds", lambda a, b: a * b), F.lit(0.0),
                                           lambda s, v: s + v).alias("score"))
         res = {r["cand"]: r["auc"] for r in grouped_auc(scored, ["cand"], "score", "target").collect()}
@@ -260,16 +263,15 @@ def model_ablation(rows: DataFrame, experiments: Sequence[str]) -> DataFrame:
     """AUC of the mean of all models and of the mean without each model, in one grouped job."""
     k = len(experiments)
     spark = rows.sparkSession
-    variants = spark.createDataFrame([(-1, [1.0] * k)] + [(i, [0.0 if j == i else 1.0 for j in range(k)])
-                                                          for i in range(k)], "cand int, w array<double>")
-    scored = rows.crossJoin(F.broadcast(variants)).select(
+    variants = [(-1, [1.0] * k)] + [(i, [0.0 if j == i else 1.0 for j in range(k)]) for i in range(k)]
+    scored = repeat_over(rows, variants, WEIGHT_COLS).select(
         "cand", "target", F.aggregate(F.zip_with("w", "preds", lambda a, b: a * b), F.lit(0.0),
                                       lambda s, v: s + v).alias("score"))
     aucs = grouped_auc(scored, ["cand"], "score", "target")
     names = spark.createDataFrame([(i, e) for i, e in enumerate(experiments)], "cand int, experiment string")
-    full = aucs.where(F.col("cand") == -1).select(F.col("auc").alias("full_auc"))
-    return names.join(aucs, "cand").crossJoin(full).select(
-        "experiment", "full_auc", F.col("auc").alias("auc_without"),
+    full = aucs.where(F.col("cand") == -1).first()["auc"]
+    return names.join(aucs, "cand").select(
+        "experiment", F.lit(full).cast("double").alias("full_auc"), F.col("auc").alias("auc_without"),
         (F.col("auc") >= F.col("full_auc")).alias("removable"))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row
 from foldwise.functions.quantiles import column_quantiles, exact_quantiles
 
 
@@ -30,15 +31,15 @@ def impute(train: DataFrame, test: DataFrame, mean_cols: Sequence[str] = (),
     stats = train.agg(*[F.avg(c).alias(f"_mean_{c}") for c in mean_cols]) if mean_cols else None
     out = both
     if stats is not None:
-        out = out.crossJoin(F.broadcast(stats))
+        out = attach_row(out, stats)
     if median_cols:
         med = column_quantiles(train, median_cols, [0.5])
         wide = med.groupBy().pivot("column", list(median_cols)).agg(F.first("q0"))
-        out = out.crossJoin(F.broadcast(wide.select(*[F.col(c).alias(f"_med_{c}") for c in median_cols])))
+        out = attach_row(out, wide.select(*[F.col(c).alias(f"_med_{c}") for c in median_cols]))
     for c in mode_cols:
         mode = train.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")) \
             .agg(F.min_by(c, F.struct((-F.col("_n")).alias("_k"), F.col(c).alias("_v"))).alias(f"_mode_{c}"))
-        out = out.crossJoin(F.broadcast(mode))
+        out = attach_row(out, mode)
     return out.select(
         id_col,
         *[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) for c in mean_cols],
@@ -61,8 +62,7 @@ def impute_group_median(train: DataFrame, test: DataFrame, value_col: str,
     overall = exact_quantiles(train, [], value_col, [0.5]).select(F.col("q0").alias("_m0"))
     both = train.select(id_col, value_col, *set(fine + coarse)).unionByName(
         test.select(id_col, value_col, *set(fine + coarse)))
-    out = (both.join(med(fine, "_m2"), fine, "left").join(med(coarse, "_m1"), coarse, "left")
-           .crossJoin(F.broadcast(overall)))
+    out = attach_row(both.join(med(fine, "_m2"), fine, "left").join(med(coarse, "_m1"), coarse, "left"), overall)
     return out.select(id_col, F.coalesce(value_col, "_m2", "_m1", "_m0").alias(value_col))
 
 
@@ -75,7 +75,7 @@ def scale_numeric(train: DataFrame, test: DataFrame, cols: Sequence[str], id_col
     qwide = q.groupBy().pivot("column", list(cols)).agg(
         F.first("q0").alias("q1"), F.first("q1").alias("med"), F.first("q2").alias("q3"))
     both = train.select(id_col, *cols).unionByName(test.select(id_col, *cols))
-    out = both.crossJoin(F.broadcast(moments)).crossJoin(F.broadcast(qwide))
+    out = attach_row(attach_row(both, moments), qwide)
     exprs = []
     for c in cols:
         x = F.col(c)
@@ -103,7 +103,7 @@ def iqr_cap(train: DataFrame, test: DataFrame, cols: Sequence[str], factor: floa
     wide = fences.groupBy().pivot("column", list(cols)).agg(
         F.first("lower").alias("lo"), F.first("upper").alias("hi"))
     both = train.select(id_col, *cols).unionByName(test.select(id_col, *cols))
-    out = both.crossJoin(F.broadcast(wide))
+    out = attach_row(both, wide)
     return out.select(id_col, *[
         F.when(F.col(c).isNull(), None)
         .otherwise(F.least(F.greatest(F.col(c), F.col(f"{c}_lo")), F.col(f"{c}_hi"))).alias(c)

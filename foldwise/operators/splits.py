@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldwise.functions.fanout import attach_row, repeat_over
 from foldwise.functions.hashing import seeded_hash, unit_uniform
 from foldwise.functions.prefix import row_ranks
 
@@ -36,9 +37,8 @@ def stratified_kfold(df: DataFrame, id_col: str = "id", label_col: str = "target
     Within a class, rows are ranked by hash(seed, id) and dealt round-robin,
     so per-class fold counts differ by at most one.
     """
-    seed_table = df.sparkSession.createDataFrame(
-        [(i, str(s)) for i, s in enumerate(seeds)], "repeat int, seed string")
-    rows = df.select(id_col, label_col).crossJoin(F.broadcast(seed_table))
+    rows = repeat_over(df.select(id_col, label_col), [(i, str(s)) for i, s in enumerate(seeds)],
+                       [("repeat", "int"), ("seed", "string")])
     key = F.conv(F.substring(F.md5(F.concat(F.col("seed"), F.lit(":"),
                                             F.col(id_col).cast("string"))), 1, 15), 16, 10
                  ).cast("bigint")
@@ -76,7 +76,7 @@ def undersample(df: DataFrame, id_col: str = "id", label_col: str = "target",
     sizes = _class_sizes(df, label_col)
     m = sizes.agg(F.min("_n").alias("_m"))
     ranked = row_ranks(df, [label_col], seeded_hash(seed, id_col), [id_col])
-    return (ranked.crossJoin(F.broadcast(m))
+    return (attach_row(ranked, m)
             .where(F.col("rank0") < F.col("_m")).select(*df.columns))
 
 
@@ -91,7 +91,7 @@ def oversample(df: DataFrame, id_col: str = "id", label_col: str = "target",
     sizes = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
     big = sizes.agg(F.max("_n").alias("_M"))
     ranked = row_ranks(df, [label_col], seeded_hash(seed, id_col), [id_col])
-    joined = ranked.join(F.broadcast(sizes), label_col).crossJoin(F.broadcast(big))
+    joined = attach_row(ranked.join(F.broadcast(sizes), label_col), big)
     q = F.floor(F.col("_M") / F.col("_n"))
     r = F.pmod(F.col("_M"), F.col("_n"))
     copies = q + F.when(F.col("rank0") < r, 1).otherwise(0)
@@ -107,7 +107,7 @@ def class_weights(df: DataFrame, id_col: str = "id", label_col: str = "target")
                        F.sum(F.when(F.col(label_col) == 1, F.col("_cn"))).alias("_pos"),
                        F.sum(F.when(F.col(label_col) != 1, F.col("_cn"))).alias("_neg"))
     return (df.select(id_col, label_col)
-            .join(F.broadcast(sizes), label_col).crossJoin(F.broadcast(totals))
+            .join(F.broadcast(sizes), label_col).transform(lambda d: attach_row(d, totals))
             .select(id_col, label_col,
                     (F.col("_total") / (F.col("_K") * F.col("_cn"))).alias("weight"),
                     F.try_divide(F.col("_neg").cast("double"), F.col("_pos")).alias("pos_weight")))
@@ -122,12 +122,10 @@ def class_shuffle_augment(df: DataFrame, value_cols: Sequence[str], id_col: str
     rank j goes to slot j of the copy, so each copy holds exactly the class's
     multiset per column. Nulls move with their slot.
     """
-    spark = df.sparkSession
-    copies = spark.createDataFrame([(c,) for c in range(1, t + 1)], "copy int")
     long = df.select(id_col, label_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
         for c in value_cols])).alias("_cv")).select(id_col, label_col, "_cv.column", "_cv.value")
-    long = long.crossJoin(F.broadcast(copies)).where(
+    long = repeat_over(long, [(c,) for c in range(1, t + 1)], [("copy", "int")]).where(
         (F.col("copy") <= F.when(F.col(label_col) == 1, F.lit(t)).otherwise(F.lit(t // 2))))
     ranked = row_ranks(long, [label_col, "copy", "column"],
                        seeded_hash(seed, "copy", "column", id_col), [id_col], rank_col="slot")

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.fanout import attach_row
 from foldwise.functions.auc import grouped_auc
 from foldwise.functions.hashing import unit_uniform
 from foldwise.functions.quantiles import column_quantiles
@@ -48,7 +49,7 @@ def tabular_features(train: DataFrame, test: DataFrame, id_col: str = "id",
         counts = train.groupBy(c).agg((F.count(F.lit(1)) / F.lit(float(n_train))).alias(f"{c}_freq"))
         out = out.join(counts.where(F.col(c).isNotNull()), c, "left")
         freq_cols.append(f"{c}_freq")
-    out = out.crossJoin(F.broadcast(med.select(*[F.col(c).alias(f"_med_{c}") for c in NUMERIC])))
+    out = attach_row(out, med.select(*[F.col(c).alias(f"_med_{c}") for c in NUMERIC]))
     feats = {
         **{c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in NUMERIC},
         "bin_0": F.coalesce(F.col("bin_0").cast("double"), F.lit(-1.0)),
@@ -76,7 +77,7 @@ def assemble(df: DataFrame, features: Sequence[str], out_col: str = "features")
 def standardise(df: DataFrame, features: Sequence[str], fit_on: DataFrame) -> DataFrame:
     """(x - mean) / population std with statistics from ``fit_on`` (constant columns become 0)."""
     stats = fit_on.agg(*[a for c in features for a in (F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}"))])
-    out = df.crossJoin(F.broadcast(stats))
+    out = attach_row(df, stats)
     return out.select(*[c for c in df.columns if c not in features], *[
         F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.nullif(F.col(f"_s_{c}"), F.lit(0.0))), F.lit(0.0))
         .alias(c) for c in features])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.auc import grouped_auc
+from foldwise.functions.fanout import repeat_over
 from foldwise.functions.hashing import seeded_hash, unit_uniform
 from foldwise.functions.quantiles import column_quantiles
 from foldwise.operators import bayes, selection
@@ -306,10 +307,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5)
     val = train.where(F.col("fold") == 0).drop("features").cache()
     base = model.transform(tr.assemble(val, feats))
     base_loss = _logloss(base.select(tr.positive_probability(base).alias("p"), "target"), []).first()["loss"]
-    reps = spark.range(repeats).select(F.col("id").cast("int").alias("rep"))
-    names = spark.createDataFrame([(f,) for f in feats], "feature string")
     slots = row_ranks(val.select("id"), [], seeded_hash(0, "id"), ["id"], rank_col="slot")
-    variants = val.crossJoin(F.broadcast(reps)).crossJoin(F.broadcast(names))
+    variants = repeat_over(val, [(rep, f) for rep in range(repeats) for f in feats],
+                           [("rep", "int"), ("feature", "string")])
     keyed = row_ranks(variants.select("rep", "feature", "id"), ["rep", "feature"],
                       seeded_hash(42, "rep", "feature", "id"), ["id"], rank_col="slot")
     # the value moved into a row comes from the row whose hash slot equals the row's own slot
@@ -338,9 +338,9 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in q:
         for i in range(20):
             grid_rows.append((r["column"], i + 1, float(r[f"q{i}"])))
-    grid = spark.createDataFrame(grid_rows, "feature string, k int, grid_value double")
-    # grid size is fixed by the quantile list (2 x 20 rows)
-    rows = train.drop("features").crossJoin(F.broadcast(grid))
+    # grid size is fixed by the quantile list (2 x 20 points)
+    rows = repeat_over(train.drop("features"), grid_rows,
+                       [("feature", "string"), ("k", "int"), ("grid_value", "double")])
     rows = rows.select("feature", "k", "grid_value", *[
         F.when(F.col("feature") == f, F.col("grid_value")).otherwise(F.col(f)).alias(f) for f in feats])
     scored = model.transform(tr.assemble(rows, feats))
@@ -494,17 +494,16 @@ def gmm_features(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int =
     vars_ = np.ones((k, p))
     weights = np.full(k, 1.0 / k)
 
-    spark_ = train.sparkSession
-    # parameters travel as a one-row table, so every EM step runs the same plan and generated code
+    # parameters travel as array literals; constant folding makes each one a single literal, so every
+    # EM step reuses the same generated code
     log_density = F.expr(
         f"transform(sequence(0, {k - 1}), j -> _lw[j] + aggregate(sequence(0, {p - 1}), CAST(0 AS DOUBLE), "
         f"(acc, i) -> acc - 0.5 * ln(2 * pi() * _v[j][i]) - pow(x[i] - _m[j][i], 2) / (2 * _v[j][i])))")
 
     def responsibilities(df, m, v, w):
-        params = spark_.createDataFrame(
-            [([[float(a) for a in r] for r in m], [[float(a) for a in r] for r in v], [float(np.log(a)) for a in w])],
-            "_m array<array<double>>, _v array<array<double>>, _lw array<double>")
-        step = df.crossJoin(F.broadcast(params)).withColumn("_c", log_density)
+        step = df.select("*", F.lit([[float(a) for a in r] for r in m]).alias("_m"),
+                         F.lit([[float(a) for a in r] for r in v]).alias("_v"),
+                         F.lit([float(np.log(a)) for a in w]).alias("_lw")).withColumn("_c", log_density)
         mx = F.array_max("_c")
         step = step.withColumn("_lse", mx + F.log(F.aggregate("_c", F.lit(0.0), lambda a, c: a + F.exp(c - mx))))
         return step.withColumn("_r", F.transform("_c", lambda c: F.exp(c - F.col("_lse"))))
@@ -736,9 +735,9 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 10
                    "seconds": rec[5]}
     trials = spark.read.parquet(store).dropDuplicates(["trial"])
     best = trials.where(F.col("state") == "COMPLETE").agg(
-        F.max_by("trial", F.struct("cv_score", (-F.col("trial")).alias("_t"))).alias("_b"))
-    return trials.crossJoin(best).select("trial", "params", "state", "cv_score", "fold_scores", "seconds",
-                                         F.coalesce(F.col("trial") == F.col("_b"), F.lit(False)).alias("best"))
+        F.max_by("trial", F.struct("cv_score", (-F.col("trial")).alias("_t"))).alias("_b")).first()["_b"]
+    return trials.select("trial", "params", "state", "cv_score", "fold_scores", "seconds",
+                         F.coalesce(F.col("trial") == F.lit(best).cast("int"), F.lit(False)).alias("best"))
 
 
 def successive_halving(spark: SparkSession, data_dir: str, n: int = 27, eta: int = 3, seed: int = 42) -> DataFrame:
