@@ -55,15 +55,17 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return step.drop("_words", "_lines", "_windows", "_places")
 
 
-def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4.0, with_row: bool = False) -> DataFrame:
     """Measures, ``base_failed`` and ``kept`` for each row of ``docs`` (with ``lang`` and ``source``).
 
     The limit of a measure is its upper quartile plus ``spreads`` times the
     distance between the quartiles, within the row's language and source. Groups of
     fewer than ``least_group`` rows use the merged sketches of all rows instead.
     Null languages and sources form groups of their own. Repeated rows stay.
+    ``with_row`` adds ``row``, a struct of all columns of ``docs``.
     """
-    measured = measure_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")
+    row = [F.struct(*docs.columns).alias("row")] if with_row else []
+    measured = measure_texts(docs.select("doc_id", "lang", "source", "text", *row)).drop("text")
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     measured = stored(measured.withColumns({
         "symbol_ratio": F.col("n_symbols") / chars, "capital_ratio": F.col("n_capitals") / chars,
