@@ -65,7 +65,7 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     from zstandard import ZstdDecompressor
 
     planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(columns + 1, 8, -1)
-    values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    values = planes.transpose(0, 2, 1).copy().view(np.uint64)[..., 0]  # a copy even of one key, to be written to
     values[0] = np.cumsum(values[0], dtype=np.uint64)
     return values
 
