@@ -27,6 +27,8 @@ from foldwise.llm.shared_files import filesystem, map_arrays, write_arrays
 #: White space is never a word, so it can stand for the end of a text.
 END = b"\n"
 MOST_KNOWN = 400_000
+#: Texts scored at a time.
+MOST_SCORED = 2_000
 
 
 class WordHashes(dict):
@@ -296,9 +298,7 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, words, bigrams = WordHashes(), model.words.open(), model.bigrams.open()
         less, taken = model.bigram_discounts, model.word_discounts
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b.slice(at, MOST_SCORED) for b in batches for at in range(0, len(b), MOST_SCORED)):
             tokens, starts = hashes.tokens(batch["text"])
             distinct, back = np.unique(tokens, return_inverse=True)
             places, (counts, befores, weights) = model.words.find(words, distinct)
