@@ -81,8 +81,8 @@ def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return high + spreads * F.greatest(high - low, F.lit(least))
 
-    overall = (groups.agg(*(F.kll_merge_agg_double(name).alias(name) for name in MEASURES))
-               .select(*(limit(name, least).alias(name) for name, least in MEASURES.items())).first())
+    overall = (groups.agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES))
+               .select(*(F.when(F.col("n") > 0, limit(name, least)).alias(name) for name, least in MEASURES.items())).first())
     limits = groups.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
         *(F.when(F.col("n") >= least_group, limit(name, least)).otherwise(F.lit(overall[name])).alias(f"most_{name}")
