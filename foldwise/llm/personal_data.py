@@ -32,19 +32,26 @@ BASE = {
 #: Generators of further candidates: spelled-out mail addresses, loosely grouped digits, bank account numbers.
 LOOSE = {
     "email_like": rf"(?<![{LOCAL}])[{LOCAL}]++\x20?(?:@|[(\[]at[)\]]|\x20at)\x20?[A-Za-z0-9-]++"
-                  r"(?:\x20?(?:\.|[(\[]dot[)\]]|dot\x20)\x20?[A-Za-z]{2,63}+)++",
+                  r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z]{2,63}+)++",
     "number_like": r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}+[0-9]){7,18}+(?![0-9])",
     "account_like": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?![A-Za-z0-9])",
 }
 KINDS = [*BASE, *LOOSE]
+#: What a text with a match must hold; quick to rule out for most texts.
+GATES = {
+    "email": "@", "ip": "[0-9][.][0-9]", "card": r"[0-9][0-9\x20-][0-9]", "phone": r"\+[0-9]",
+    "email_like": r"(?:@|[(\[]at[)\]]|\x20at)\x20?[A-Za-z0-9-]++(?:\.|\x20?[(\[]dot|\x20dot)",
+    "number_like": r"[0-9][0-9\x20().-]{0,2}[0-9]", "account_like": "[A-Z]{2}[0-9]{2}",
+}
 CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|passport|address)[^\n]{0,16}$"
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 #: Matches are placed in blocks, so that the cost of a text grows with its length alone.
 BLOCK = 256
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Start, end, value and the characters before each match, from the pieces around the matches."""
+def located(text: Column, kind: str) -> Column:
+    """Start, end, value and the characters before each match of a kind, from the pieces around the matches."""
+    pattern = (BASE | LOOSE)[kind]
     found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(24)).alias("before"),
                                                    value.alias("value")))
@@ -69,7 +76,8 @@ def located(text: Column, pattern: str) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
         return F.flatten(F.aggregate(blocks, start, join)["blocks"])
 
-    return let(found, lambda x: F.when(F.size(x) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(whole(x)))
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(text.rlike(GATES[kind]), let(found, lambda x: F.when(F.size(x) == 0, none).otherwise(whole(x)))).otherwise(none)
 
 
 def luhn(digits: Column) -> Column:
@@ -83,7 +91,7 @@ def luhn(digits: Column) -> Column:
 
 def base_spans(text: Column) -> dict[str, Column]:
     """Validated spans by kind: leftmost matches without overlap; failing ones are dropped without another try."""
-    spans = {kind: located(text, pattern) for kind, pattern in BASE.items()}
+    spans = {kind: located(text, kind) for kind in BASE}
     spans["ip"] = F.filter(spans["ip"], lambda s: s["value"].rlike(rf"^{PART}(?:\.{PART}){{3}}$"))
     spans["card"] = F.filter(spans["card"], lambda s: luhn(F.regexp_replace(s["value"], r"[\x20-]", "")))
     return spans
@@ -91,10 +99,10 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 def masked(text: Column) -> Column:
     """``text`` with every match of a validated format blanked out, so that later spans are new."""
-    for pattern in BASE.values():
+    for kind, pattern in BASE.items():
         pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                             lambda gap, value: F.concat(gap, F.coalesce(F.repeat(F.lit("_"), F.length(value)), F.lit(""))))
-        text = F.array_join(pieces, "")
+        text = F.when(text.rlike(GATES[kind]), F.array_join(pieces, "")).otherwise(text)
     return text
 
 
@@ -151,7 +159,7 @@ def fit_span_model(docs: DataFrame, most_docs: int = 20_000, precision: float =
         return F.transform(spans, lambda s: F.struct(F.lit(label).alias("label"), F.array(*features(s)).alias("f")))
 
     spans = [examples(1, found) for found in base_spans(F.col("text")).values()]
-    spans += [examples(0, located(F.col("rest"), pattern)) for pattern in LOOSE.values()]
+    spans += [examples(0, located(F.col("rest"), kind)) for kind in LOOSE]
     sample = sample.select("text", masked(F.col("text")).alias("rest")).select(F.explode(F.concat(*spans)).alias("x"))
     sample = stored(sample.select("x.label", "x.f", (F.rand(7) < 0.5).alias("held_out")), "span-examples")
     seen = {(row["label"], row["held_out"]) for row in sample.select("label", "held_out").distinct().collect()}
@@ -190,8 +198,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
         def accepted(span: Column) -> Column:
             return let(F.array(*features(span)), model.score) >= model.threshold
 
-        more = F.concat(*(named(kind, F.filter(located(F.col("rest"), pattern), accepted))
-                          for kind, pattern in LOOSE.items()))
+        more = F.concat(*(named(kind, F.filter(located(F.col("rest"), kind), accepted)) for kind in LOOSE))
         found = found.withColumn("rest", rest).withColumn("spans", F.concat("spans", more))
     kinds = F.array(*map(F.lit, KINDS))
     return found.select("doc_id", F.transform(F.sort_array("spans"), lambda s: F.struct(

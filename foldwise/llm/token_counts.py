@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -151,6 +151,12 @@ class TokenTransducer:
         return reduce(self.compose, map(self.chunk_map, chunks), ChunkMap("", 0, 0)).count
 
 
+@lru_cache(maxsize=1)
+def compiled(model_file: str) -> TokenTransducer:
+    """The transducer of this process, which the next task goes on with."""
+    return TokenTransducer(model_file)
+
+
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) for each row.
 
@@ -159,7 +165,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = TokenTransducer(model_file)
+        transducer = compiled(model_file)
         for batch in batches:
             counts = [transducer.count(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
