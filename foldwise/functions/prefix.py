@@ -39,11 +39,14 @@ def quantile_buckets(df: DataFrame, group_cols: Sequence[str], key_col: str,
     edges = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(key_col).cast("double"), probs, 2000).alias("_edges"))
     keyed = df.join(edges, group_cols, "left") if group_cols else attach_row(df, edges)
-    return keyed.withColumn(
-        bucket_col,
-        F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
-                        lambda e: e < F.col(key_col).cast("double")))
-    ).drop("_edges")
+    return keyed.withColumn(bucket_col, count_below(F.col("_edges"), F.col(key_col).cast("double"), n_buckets)).drop("_edges")
+
+
+def count_below(edges: Column, key: Column, most: int) -> Column:
+    """Number of ascending ``edges`` (fewer than ``2 * most``) below ``key``, by binary search."""
+    steps = [1 << i for i in reversed(range(most.bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda found, step: F.when(
+        F.get(edges, found + step - 1) < key, found + step).otherwise(found))
 
 
 def prefix_sums(df: DataFrame, group_cols, order_cols, sum_cols,

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions.fanout import attach_row, repeat_over
 from foldwise.functions.hashing import seeded_hash, unit_uniform
-from foldwise.functions.prefix import row_ranks
+from foldwise.functions.prefix import prefix_sums, row_ranks
 
 
 def kfold(df: DataFrame, id_col: str = "id", k: int = 5, seed: int = 42) -> DataFrame:
@@ -141,28 +139,42 @@ def class_shuffle_augment(df: DataFrame, value_cols: Sequence[str], id_col: str
 def group_kfold(groups: DataFrame, group_col: str, size_col: str, k: int = 5) -> DataFrame:
     """Deal groups (largest first, ties by key) to the fold with the fewest rows so far.
 
-    ``groups`` holds one row per group with its size; the greedy deal is
-    sequential, so it runs over that per-group table (one row per group,
-    not per event) in a single vectorised task.
+    Groups of one size are dealt in turns: the folds that are level take one each,
+    again and again, until the next fold is level too. Only the number of groups of
+    each size is needed to plan these turns; each group then finds its fold by its
+    rank among the groups of its size.
     """
-    schema = T.StructType([T.StructField(group_col, groups.schema[group_col].dataType),
-                           T.StructField(size_col, T.LongType()),
-                           T.StructField("fold", T.IntegerType())])
-
-    def deal(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([size_col, group_col], ascending=[False, True], kind="mergesort")
-        totals = [0] * k
-        folds = []
-        for size in pdf[size_col].to_numpy():
-            f = min(range(k), key=lambda j: (totals[j], j))
-            totals[f] += int(size)
-            folds.append(f)
-        return pd.DataFrame({group_col: pdf[group_col].to_numpy(),
-                             size_col: pdf[size_col].to_numpy(), "fold": folds})
-
-    return (groups.select(group_col, F.col(size_col).cast("long"))
-            .groupBy(F.lit(0).alias("_all"))
-            .applyInPandas(lambda pdf: deal(pdf.drop(columns=["_all"])), schema))
+    sized = groups.select(group_col, F.col(size_col).cast("long")).withColumn("_one", F.lit(1))
+    counts = {row[size_col]: row["count"] for row in sized.groupBy(size_col).count().collect()}
+    turns = groups.sparkSession.createDataFrame(plan_turns(counts, k), f"{size_col} long, _low long, _high long, _turn array<int>")
+    text = F.coalesce(F.col(group_col).cast("string"), F.lit(""))
+    first_letters = F.ascii(text) * 0x110000 + F.ascii(F.substring(text, 2, 1))  # rises with the key
+    ranked = prefix_sums(sized, [size_col], [group_col], ["_one"], bucket=first_letters.cast("long"))
+    found = ranked.join(turns, size_col).where("_one_before >= _low and _one_before < _high")
+    at = F.pmod(F.col("_one_before") - F.col("_low"), F.size("_turn"))
+    return found.select(group_col, size_col, F.get("_turn", at.cast("int")).alias("fold"))
+
+
+def plan_turns(counts: dict[int, int], k: int) -> list[tuple[int, int, int, list[int]]]:
+    """For each size, from the largest: ranges of ranks and the folds that take turns over them."""
+    totals, plan = [0] * k, []
+    for size in sorted(counts, reverse=True):
+        low, left = 0, counts[size]
+        while left:
+            order = sorted(range(k), key=lambda f: (totals[f], f))
+            after = totals[order[0]] + size, order[0]
+            level = [f for f in order if (totals[f], f) < after] or order[:1]
+            rounds = left // len(level) + 1
+            if len(level) < k and size:
+                last, following = level[-1], order[len(level)]
+                gap = totals[following] - totals[last]
+                rounds = min(rounds, gap // size + (1 if gap % size or last < following else 0))
+            take = min(left, max(1, rounds) * len(level))
+            plan.append((size, low, low + take, level))
+            for i, f in enumerate(level):
+                totals[f] += size * ((take - i + len(level) - 1) // len(level))
+            low, left = low + take, left - take
+    return plan
 
 
 def time_split(df: DataFrame, ts_col: str, train: tuple[int, int], test: tuple[int, int]) -> DataFrame:

@@ -214,9 +214,12 @@ def text_statistics(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> dic
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Consecutive token n-grams joined by one space."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(0))),
-                       lambda i: F.array_join(F.slice(tokens, i, n), " ")) if n > 1 else tokens
+    """Consecutive token n-grams joined by one space; none for a text with fewer than ``n`` tokens."""
+    if n == 1:
+        return tokens
+    last = F.size(tokens) - n + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
 
 
 def token_table(df: DataFrame, id_col: str, tokens: Column) -> DataFrame:

@@ -117,26 +117,53 @@ def _solve(pdf: pd.DataFrame, p: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["asset_id", "coef"])
 
 
+#: Stands for all assets together where a model is fitted on all of them.
+ALL_ASSETS = -(2**63)
+
+
+def _pooled_regression(clean: DataFrame, cols: list[str], min_rows: int,
+                       label: str) -> tuple[DataFrame, DataFrame]:
+    """``series_regression`` where assets without training rows share one model of all training rows."""
+    fitted = clean.where("_train").select("asset_id").distinct().withColumn("_own", F.col("asset_id"))
+    known = clean.join(fitted, "asset_id", "left")
+    rows = known.where("_train or _own is not null").withColumn("_series", F.col("asset_id"))
+    lone = known.where("not _train and _own is null").withColumn("_series", F.lit(ALL_ASSETS))
+    shared = clean.where("_train").withColumn("_own", F.lit(None).cast("long")).withColumn("_series", F.lit(ALL_ASSETS))
+    keyed = rows.unionByName(lone).unionByName(shared).withColumnsRenamed({"asset_id": "_asset", "_series": "asset_id"})
+    # missing features of evaluation rows become the mean, which standardises to 0
+    model, scored = _fit_and_score(keyed, cols, min_rows, label, "_asset")
+    return model.where(F.col("asset_id") != ALL_ASSETS), scored.drop("asset_id").withColumnRenamed("_asset", "asset_id")
+
+
 def series_regression(features: DataFrame, feature_cols: Sequence[str], split_ts: int,
-                      min_rows: int = 10, label: str = "target") -> tuple[DataFrame, DataFrame]:
+                      min_rows: int = 10, label: str = "target", pooled: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per-asset least squares with intercept on standardised features; train before ``split_ts``.
 
     The Gram matrix X'X and X'y of every asset come from one grouped
     aggregation; only these p x p sums reach the per-asset solve. Returns
     ``(model, scored)`` where ``model`` has one row per asset with
     n_train, n_eval, coef and eval_corr, and ``scored`` holds evaluation rows
-    with their predictions.
+    with their predictions. With ``pooled`` every evaluation row with a label is
+    scored: a missing feature counts as its mean, and an asset without training
+    rows uses a model fitted on the training rows of all assets.
     """
     cols = list(feature_cols)
-    clean = features.where(F.col(label).isNotNull())
+    clean = features.where(F.col(label).isNotNull()).withColumn("_train", F.col("timestamp") < split_ts)
+    complete = F.lit(True)
     for c in cols:
-        clean = clean.where(F.col(c).isNotNull())
-    clean = clean.withColumn("_train", F.col("timestamp") < split_ts)
+        complete &= F.col(c).isNotNull()
+    clean = clean.where(complete | (F.lit(pooled) & ~F.col("_train")))
+    if pooled:
+        return _pooled_regression(clean, cols, min_rows, label)
+    return _fit_and_score(clean, cols, min_rows, label)
+
+
+def _fit_and_score(clean: DataFrame, cols: list[str], min_rows: int, label: str, *keep: str) -> tuple[DataFrame, DataFrame]:
     stats = clean.where("_train").groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("n_train"),
         *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
     z = clean.join(stats, "asset_id").select(
-        "asset_id", "timestamp", "_train", F.col(label).alias("_y"), "n_train",
+        "asset_id", *keep, "timestamp", "_train", F.col(label).alias("_y"), "n_train",
         F.array(F.lit(1.0), *[F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"),
                                                       F.nullif(F.col(f"_s_{c}"), F.lit(0.0))), F.lit(0.0))
                               for c in cols]).alias("_x"))
@@ -148,7 +175,7 @@ def series_regression(features: DataFrame, feature_cols: Sequence[str], split_ts
                            T.StructField("coef", T.ArrayType(T.DoubleType()))])
     coefs = gram.groupBy("asset_id").applyInPandas(lambda pdf: _solve(pdf, p), schema)
     scored = z.where(~F.col("_train")).join(coefs, "asset_id").select(
-        "asset_id", "timestamp", F.col("_y").alias(label),
+        "asset_id", *keep, "timestamp", F.col("_y").alias(label),
         F.aggregate(F.zip_with("_x", "coef", lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v).alias("pred"))
     evals = scored.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_eval"),
                                            pearson("pred", label).alias("eval_corr"))

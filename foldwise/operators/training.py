@@ -7,8 +7,8 @@ only holds fitted models, fold scores and settings - never rows.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.fanout import attach_row
 from foldwise.functions.auc import grouped_auc
-from foldwise.functions.hashing import unit_uniform
+from foldwise.functions.hashing import seeded_hash
+from foldwise.functions.prefix import row_ranks
 from foldwise.functions.quantiles import column_quantiles
 from foldwise.operators.encoders import ORD_1_LEVELS, ORD_2_LEVELS, letter_rank, map_levels
 
@@ -87,6 +88,12 @@ def positive_probability(pred_df: DataFrame, col: str = "probability") -> F.Colu
     return vector_to_array(F.col(col))[1]
 
 
+def fit_folds(train: DataFrame, make_estimator: Callable[[], Estimator], k: int, fold_col: str = "fold") -> list:
+    """One model per fold, fitted on the other folds; the fits run side by side."""
+    with ThreadPoolExecutor(k) as pool:
+        return list(pool.map(lambda f: make_estimator().fit(train.where(F.col(fold_col) != f)), range(k)))
+
+
 def cross_validate(data: DataFrame, make_estimator: Callable[[], Estimator], k: int = 5, id_col: str = "id",
                    fold_col: str = "fold", score: Callable[[DataFrame], F.Column] | None = None,
                    refit_path: str | None = None) -> tuple[DataFrame, list[float | None], float | None]:
@@ -101,8 +108,7 @@ def cross_validate(data: DataFrame, make_estimator: Callable[[], Estimator], k:
     train = data.where(F.col("dataset") == "oof")
     test = data.where(F.col("dataset") == "test")
     oof_parts, test_parts = [], []
-    for f in range(k):
-        model = make_estimator().fit(train.where(F.col(fold_col) != f))
+    for f, model in enumerate(fit_folds(train, make_estimator, k, fold_col)):
         val = model.transform(train.where(F.col(fold_col) == f))
         oof_parts.append(val.select(id_col, F.lit("oof").alias("dataset"), F.lit(f).cast("int").alias(fold_col),
                                     score(val).alias("pred"), "target"))
@@ -134,7 +140,7 @@ def gbt(max_iter: int = 50, depth: int = 5, step: float = 0.1, seed: int = 42, *
 def forest(trees: int = 100, depth: int = 8, bootstrap: bool = True, seed: int = 42) -> Callable[[], Estimator]:
     return lambda: RandomForestClassifier(labelCol="target", featuresCol="features", numTrees=trees,
                                           maxDepth=depth, bootstrap=bootstrap, seed=seed,
-                                          featureSubsetStrategy="sqrt")
+                                          featureSubsetStrategy="sqrt", maxMemoryInMB=1024)
 
 
 def tree(depth: int = 6, seed: int = 42) -> Callable[[], Estimator]:
@@ -173,7 +179,22 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best_i + 1
 
 
-def boosted_trees_oof(data: DataFrame, k: int = 5, max_rounds: int = 200, patience: int = 100, depth: int = 4,
+def boost_until_best(train: DataFrame, valid: DataFrame, max_rounds: int, patience: int, make: Callable) -> tuple:
+    """A boosted model and its best round on ``valid``.
+
+    Rounds are doubled from 200 until ``patience`` rounds bring no improvement or ``max_rounds`` are reached.
+    """
+    rounds = min(200, max_rounds)
+    while True:
+        model = make(rounds).fit(train)
+        losses = model.evaluateEachIteration(valid)
+        best = best_round(losses, patience)
+        if best + patience <= rounds or rounds == max_rounds:
+            return model, best
+        rounds = min(2 * rounds, max_rounds)
+
+
+def boosted_trees_oof(data: DataFrame, k: int = 5, max_rounds: int = 5000, patience: int = 100, depth: int = 4,
                       step: float = 0.1, seed: int = 42, id_col: str = "id",
                       fold_col: str = "fold") -> tuple[DataFrame, list[int]]:
     """Per fold, boost up to ``max_rounds`` rounds and keep the best round on the fold's validation
@@ -181,17 +202,19 @@ def boosted_trees_oof(data: DataFrame, k: int = 5, max_rounds: int = 200, patien
     data = data.cache()
     train = data.where(F.col("dataset") == "oof")
     test = data.where(F.col("dataset") == "test")
-    parts, bests = [], []
-    for f in range(k):
-        tr, va = train.where(F.col(fold_col) != f), train.where(F.col(fold_col) == f)
-        full = gbt(max_rounds, depth, step, seed)().fit(tr)
-        losses = full.evaluateEachIteration(va)
-        b = best_round(losses, patience)
-        bests.append(b)
-        model = full if b == max_rounds else gbt(b, depth, step, seed)().fit(tr)
-        pv = model.transform(va)
+    def best_fold(f: int) -> tuple:
+        others, own = train.where(F.col(fold_col) != f), train.where(F.col(fold_col) == f)
+        model, best = boost_until_best(others, own, max_rounds, patience, lambda n: gbt(n, depth, step, seed)())
+        # the same seed gives the same first trees, so a shorter fit is the model cut at its best round
+        return own, model if best == model.getNumTrees else gbt(best, depth, step, seed)().fit(others), best
+
+    with ThreadPoolExecutor(k) as pool:
+        folds = list(pool.map(best_fold, range(k)))
+    parts, bests = [], [best for _, _, best in folds]
+    for own, model, best in folds:
+        pv = model.transform(own)
         parts.append(pv.select(id_col, F.lit("oof").alias("dataset"), positive_probability(pv).alias("pred"),
-                               F.lit(b).alias("best_iteration")))
+                               F.lit(best).alias("best_iteration")))
     refit_rounds = int(round(float(np.mean(bests))))
     final = gbt(refit_rounds, depth, step, seed)().fit(train)
     pt = final.transform(test)
@@ -253,21 +276,14 @@ def adaboost_oof(data: DataFrame, k: int = 5, rounds: int = 20, depth: int = 1,
                            .select(id_col, F.lit("test").alias("dataset"), "pred"))
 
 
-def timed_fit(est: Estimator, df: DataFrame):
-    t = time.time()
-    m = est.fit(df)
-    return m, time.time() - t
-
-
 def bootstrap_member(df: DataFrame, member: int, kind: str, seed: int, id_col: str = "id") -> DataFrame:
     """Row weights for one bagging member: Poisson(1) bootstrap, all rows, or balanced undersample."""
     from foldwise.operators.splits import bootstrap_weight
     if kind == "bootstrap":
         return df.withColumn("_w", bootstrap_weight(f"{seed}/{member}", id_col).cast("double"))
     if kind == "balanced":
-        pos = df.where(F.col("target") == 1).count()
-        neg = df.where(F.col("target") == 0).count()
-        keep = min(1.0, pos / max(neg, 1))
-        u = unit_uniform(f"{seed}/{member}", id_col)
-        return df.withColumn("_w", F.when(F.col("target") == 1, 1.0).when(u < keep, 1.0).otherwise(0.0))
+        positives = df.where(F.col("target") == 1).count()
+        ranked = row_ranks(df, ["target"], seeded_hash(f"{seed}/{member}", id_col), [id_col], rank_col="_rank")
+        return ranked.withColumn("_w", F.when((F.col("target") == 1) | (F.col("_rank") < positives), 1.0)
+                                 .otherwise(0.0)).drop("_rank")
     return df.withColumn("_w", F.lit(1.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import timeseries as ts
 from foldwise.plans.common import bars, table
 from foldwise.plans.splits import epoch
-from foldwise.session import run_dir
+from foldwise.session import cut_lineage, run_dir
 
 SPLIT_TS = epoch("2021-03-10 00:00")
 
@@ -51,8 +51,8 @@ def bar_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = ts.gap_fill(bars(spark, data_dir))
     feats = ts.candle_features(filled).join(
         filled.select("asset_id", "timestamp", "target", "filled"), ["asset_id", "timestamp"])
-    model, scored = ts.series_regression(feats.where(~F.col("filled")), ts.CANDLE_FEATURES, SPLIT_TS,
-                                         min_rows=1)
+    model, scored = ts.series_regression(cut_lineage(feats.where(~F.col("filled"))), ts.CANDLE_FEATURES, SPLIT_TS,
+                                         min_rows=1, pooled=True)
     out_dir = run_dir(spark, "bar_return_forecast")
     model.select("asset_id", "n_train", "n_eval", "eval_corr").write.parquet(out_dir + "/asset_correlation")
     weights = table(spark, data_dir, "assets").select("asset_id", "weight")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +56,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     data, _ = feature_data(spark, data_dir)
-    preds, _ = tr.boosted_trees_oof(data, max_rounds=200, patience=100, depth=4)
+    preds, _ = tr.boosted_trees_oof(data, max_rounds=5000, patience=100, depth=4)
     return preds
 
 
@@ -178,7 +182,7 @@ def per_feature_models(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
     """One small out-of-fold model per (value, value count) pair of each numeric column.
 
     Each member is a smoothed target rate over cells (quantile bin of the
-    value, whether the value is unique across both tables), fitted on the
+    value, number of its occurrences in both tables, 20 standing for more), fitted on the
     other folds for training rows and averaged over the fold maps for test
     rows; members are combined by mean and by summed logits.
     """
@@ -195,7 +199,7 @@ def per_feature_models(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
     cells = cells.select("id", *[
         F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.concat_ws(
             ":", _count_below(lit_edges[c], F.col(c)).cast("string"),
-            (F.col(f"_n_{c}") == 1).cast("int").cast("string"))).alias(c) for c in NUM_COLS])
+            F.least(F.col(f"_n_{c}"), F.lit(20)).cast("string"))).alias(c) for c in NUM_COLS])
     labels = train.select("id", "target")
     tr_cells = mod_folds(cells.join(labels, "id"), 5)
     te_cells = cells.join(test.select("id"), "id")
@@ -487,7 +491,7 @@ def gmm_features(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int =
     tr_x = train.select(x.alias("x")).cache()
     p = len(NUM_COLS)
     rng = np.random.default_rng(42)
-    init = tr_x.where(unit_uniform(7, F.to_json("x")) < 0.5).limit(k).collect()
+    init = tr_x.distinct().orderBy(unit_uniform(7, F.to_json("x")), F.to_json("x")).limit(k).collect()
     means = np.array([r["x"] for r in init])
     if len(means) < k:
         means = rng.normal(size=(k, p))
@@ -577,6 +581,12 @@ def single_feature_screen(spark: SparkSession, data_dir: str, k: int = 15) -> Da
                                  "feature string, cv_auc double, rank int, selected boolean")
 
 
+def _pair_r(a: str, b: str):
+    """Pearson correlation over the rows where both columns have a value."""
+    x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
+    return F.try_divide(F.covar_pop(x, y), F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0)))
+
+
 def interaction_search(spark: SparkSession, data_dir: str, cutoff: float = 0.5, max_r: float = 0.9) -> DataFrame:
     """Products, ratios, sums and differences of numeric pairs, kept when predictive and not redundant."""
     train = mod_folds(read_table(spark, data_dir, "tab_train"), 5)
@@ -593,16 +603,14 @@ def interaction_search(spark: SparkSession, data_dir: str, cutoff: float = 0.5,
     wide = train.select("id", "target", "fold", *NUM_COLS, *[e.alias(safe[n]) for n, e in cands.items()]).cache()
     aucs = {r["feature"]: r["cv_auc"] for r in selection.single_feature_auc(wide, list(safe.values())).collect()}
     var = wide.agg(*[F.var_pop(safe[n]).alias(safe[n]) for n in names]).first()
-    r_orig = wide.agg(*[F.try_divide(F.covar_pop(safe[n], o), F.nullif(F.stddev_pop(safe[n]) * F.stddev_pop(o), F.lit(0.0)))
-                        .alias(f"{safe[n]}__{o}") for n in names for o in NUM_COLS]).first()
+    r_orig = wide.agg(*[_pair_r(safe[n], o).alias(f"{safe[n]}__{o}") for n in names for o in NUM_COLS]).first()
     kept, rows = [], []
     for n in names:
         s = safe[n]
         mo = max([abs(r_orig[f"{s}__{o}"]) for o in NUM_COLS if r_orig[f"{s}__{o}"] is not None] or [0.0])
         ok = (var[s] or 0) > 0 and aucs[s] > cutoff and mo < max_r
         if ok and kept:
-            rk = wide.agg(*[F.try_divide(F.covar_pop(s, safe[k2]), F.nullif(F.stddev_pop(s) * F.stddev_pop(safe[k2]), F.lit(0.0)))
-                            .alias(safe[k2]) for k2 in kept]).first()
+            rk = wide.agg(*[_pair_r(s, safe[k2]).alias(safe[k2]) for k2 in kept]).first()
             ok = all(rk[safe[k2]] is None or abs(rk[safe[k2]]) < max_r for k2 in kept)
         if ok:
             kept.append(n)
@@ -687,13 +695,18 @@ def adversarial_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, cv_auc double")
 
 
+#: Trials of a search that run side by side.
+TRIALS_AT_ONCE = 8
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 100, budget_s: float = 3600.0,
                           seed: int = 42) -> DataFrame:
     """Seeded random search over boosted-tree settings with median pruning; trials persist and resume."""
     from foldwise.session import stable_dir, path_exists
     data, _ = feature_data(spark, data_dir)
     train = data.where(F.col("dataset") == "oof").cache()
-    store = stable_dir(spark, "hyperparameter_search", f"seed={seed}")
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]  # trials of other data don't count
+    store = stable_dir(spark, "hyperparameter_search", source, f"seed={seed}")
     done = {}
     if path_exists(spark, store):
         for r in spark.read.parquet(store).collect():
@@ -705,34 +718,35 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 10
     start = time.time()
     fold_hist: dict[int, list[float]] = {f: [r["fold_scores"][f] for r in done.values()
                                              if r["state"] == "COMPLETE" and r["fold_scores"]] for f in range(5)}
-    for t, params in enumerate(settings):
-        if t in done:
-            continue
-        if time.time() - start > budget_s:
-            break
+    scorer = BinaryClassificationEvaluator(labelCol="target", numBins=0)  # exact area under the curve
+
+    def run_trial(t: int) -> tuple:
+        """Folds until one scores below the median of the trials completed before this wave."""
         t0, scores, state = time.time(), [], "COMPLETE"
         try:
             for f in range(5):
-                m = GBTClassifier(labelCol="target", featuresCol="features", seed=seed, **params).fit(
+                m = GBTClassifier(labelCol="target", featuresCol="features", seed=seed, **settings[t]).fit(
                     train.where(F.col("fold") != f))
-                v = m.transform(train.where(F.col("fold") == f))
-                s = grouped_auc(v.select(tr.positive_probability(v).alias("p"), "target"), [], "p", "target").first()["auc"]
-                scores.append(float(s))
-                hist = fold_hist[f]
-                if len(hist) >= 1 and s < float(np.median(hist)):
+                scores.append(float(scorer.evaluate(m.transform(train.where(F.col("fold") == f)))))
+                if fold_hist[f] and scores[-1] < float(np.median(fold_hist[f])):
                     state = "PRUNED"
                     break
-        except Exception:
+        except IllegalArgumentException:  # a setting that can't be fitted; any other error ends the search
             state = "FAIL"
-        if state == "COMPLETE":
-            for f, s in enumerate(scores):
-                fold_hist[f].append(s)
-        rec = (t, json.dumps(params, sort_keys=True), state, float(np.mean(scores)) if state == "COMPLETE" else None,
-               scores, time.time() - t0)
-        spark.createDataFrame([rec], "trial int, params string, state string, cv_score double, "
-                                     "fold_scores array<double>, seconds double").write.mode("append").parquet(store)
-        done[t] = {"trial": t, "params": rec[1], "state": state, "cv_score": rec[3], "fold_scores": scores,
-                   "seconds": rec[5]}
+        return (t, json.dumps(settings[t], sort_keys=True), state, float(np.mean(scores)) if state == "COMPLETE" else None,
+                scores, time.time() - t0)
+
+    waiting = [t for t in range(n_trials) if t not in done]
+    with ThreadPoolExecutor(TRIALS_AT_ONCE) as pool:
+        for at in range(0, len(waiting), TRIALS_AT_ONCE):
+            if time.time() - start > budget_s:
+                break
+            wave = list(pool.map(run_trial, waiting[at:at + TRIALS_AT_ONCE]))
+            for _, _, state, _, scores, _ in wave:
+                for f, s in enumerate(scores if state == "COMPLETE" else []):
+                    fold_hist[f].append(s)
+            spark.createDataFrame(wave, "trial int, params string, state string, cv_score double, "
+                                        "fold_scores array<double>, seconds double").write.mode("append").parquet(store)
     trials = spark.read.parquet(store).dropDuplicates(["trial"])
     best = trials.where(F.col("state") == "COMPLETE").agg(
         F.max_by("trial", F.struct("cv_score", (-F.col("trial")).alias("_t"))).alias("_b")).first()["_b"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -100,11 +101,14 @@ def tabular_tune_and_record(spark: SparkSession, data_dir: str) -> DataFrame:
     data = table.join(folds, "id", "left")
     data = tr.assemble(data, feats).cache()
     grid = [{"maxIter": it, "maxDepth": d} for it in (10, 25) for d in (2, 3, 4, 5, 6)]
-    trials = []
-    for i, params in enumerate(grid):
-        _, fold_scores, _ = tr.cross_validate(data, lambda p=params: GBTClassifier(
-            labelCol="target", featuresCol="features", seed=42, stepSize=0.1, **p))
-        trials.append((i, json.dumps(params), float(np.mean(fold_scores)), [float(s) for s in fold_scores]))
+
+    def run_trial(i: int) -> tuple:
+        _, scores, _ = tr.cross_validate(data, lambda: GBTClassifier(
+            labelCol="target", featuresCol="features", seed=42, stepSize=0.1, **grid[i]))
+        return i, json.dumps(grid[i]), float(np.mean(scores)), [float(s) for s in scores]
+
+    with ThreadPoolExecutor(len(grid)) as pool:
+        trials = list(pool.map(run_trial, range(len(grid))))
     spark.createDataFrame(trials, "trial int, params string, cv_score double, fold_scores array<double>") \
         .write.parquet(out + "/trials")
     best = max(trials, key=lambda t: (t[2], -t[0]))

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sequence import earlier, positions
+from foldwise.session import is_folder
 from foldwise.sources.tables import SCHEMAS, table_path
 from foldwise.streaming.logs import append_batch, job_dirs, latest_by, read_log, run_available
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    # the folder is watched for new files of this table (name.parquet, or name*.parquet parts)
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/")))
+    """New files of a table: the parts of its folder, or name*.parquet beside the other tables."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, table_path(data_dir, name)):
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/"))
 
 
 def candles_from_bars(bars: DataFrame, width: int = 300) -> DataFrame:
