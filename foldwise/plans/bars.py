@@ -47,6 +47,7 @@ def bar_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-fill, derive candle features on the minute grid, fit per asset, score the later window.
 
     Writes the per-asset evaluation correlation and its asset-weighted mean.
+    Assets without earlier bars use one model of all assets; without any earlier bar there is no forecast.
     """
     filled = ts.gap_fill(bars(spark, data_dir))
     feats = ts.candle_features(filled).join(

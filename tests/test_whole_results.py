@@ -50,8 +50,8 @@ def test_each_listed_value_has_a_column(spark, sf0001):
     assert {f"{column}_{i}" for column, values in VOCABULARY.items() for i in range(len(values))} <= set(columns)
 
 
-def test_forecast_has_every_labelled_evaluation_bar(spark, sf0001):
-    due = (spark.read.parquet(f"{sf0001}/bars.parquet").where("target is not null")
+def test_forecast_has_every_labelled_evaluation_bar(spark, sf001):
+    due = (spark.read.parquet(f"{sf001}/bars.parquet").where("target is not null")
            .where(F.col("timestamp") >= bars.SPLIT_TS).select("asset_id", "timestamp").distinct())
-    found = bars.bar_return_forecast(spark, sf0001)
-    assert found.count() == due.count() and found.where("pred is null").count() == 0
+    found = bars.bar_return_forecast(spark, sf001).select("pred").collect()
+    assert len(found) == due.count() and all(row["pred"] is not None for row in found)
