@@ -6,9 +6,9 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StandardScaler,
+from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, StandardScaler,
                                 VectorAssembler, ElementwiseProduct)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
@@ -29,7 +29,7 @@ from foldwise.operators.encoders import mod_folds, rank_strings
 from foldwise.plans.common import current, train_test
 from foldwise.plans.ensembling import oof_rows
 from foldwise.plans.evaluation import prediction_matrix
-from foldwise.session import run_dir
+from foldwise.session import cut_lineage, run_dir
 from foldwise.sources import stores
 from foldwise.sources.tables import EXPERIMENTS, LABEL_COLS, read_table, validate_schema
 
@@ -182,20 +182,34 @@ def final_blend_submission(spark: SparkSession, data_dir: str, threshold: float
 
 # ----------------------------------------------------------------------------- text classifiers
 
-def _word_pipeline(input_col: str, prefix: str, features: int = 1 << 18, min_df: int = 2):
-    return [
-        RegexTokenizer(inputCol=input_col, outputCol=f"{prefix}_tok", pattern=r"\W+", minTokenLength=2),
-        NGram(n=2, inputCol=f"{prefix}_tok", outputCol=f"{prefix}_bi"),
-        SQLTransformer(statement=f"SELECT *, concat({prefix}_tok, {prefix}_bi) AS {prefix}_terms FROM __THIS__"),
-        HashingTF(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_tf", numFeatures=features),
-        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_tfidf", minDocFreq=min_df),
-    ]
+def _term_counts(data: DataFrame, words: str, out_col: str, lengths: tuple[int, ...], features: int = 1 << 18) -> DataFrame:
+    """Add hashed counts of all runs of ``lengths`` items of the array ``words``."""
+    runs = [NGram(n=n, inputCol=words, outputCol=f"_run{n}") for n in lengths]
+    joined = PipelineModel(stages=runs).transform(data).withColumn("_terms", F.concat(*(f"_run{n}" for n in lengths)))
+    return HashingTF(inputCol="_terms", outputCol=out_col, numFeatures=features).transform(joined).drop(
+        "_terms", *(f"_run{n}" for n in lengths))
+
+
+def _word_counts(data: DataFrame, text: str) -> DataFrame:
+    """Add ``word_tf``: hashed counts of words and word pairs."""
+    words = RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"\W+", minTokenLength=2).transform(data)
+    return _term_counts(words, "_words", "word_tf", (1, 2)).drop("_words")
+
+
+class Checkpoint(Transformer):
+    """Stores the rows, so that a learner's iterations don't carry the fitted feature stages before it.
+
+    Column metadata goes too: an assembled vector describes each of its dimensions there, and every task would read that.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return cut_lineage(dataset.select(*(F.col(c).alias(c, metadata={}) for c in dataset.columns)))
 
 
 def _text_cv(data: DataFrame, stages, features_col: str, k: int = 5):
-    """Pipeline of feature stages + logistic regression fitted per fold; oof and fold-mean test preds."""
-    make = lambda: Pipeline(stages=[*stages, LogisticRegression(labelCol="target", featuresCol=features_col,
-                                                                 regParam=0.01, maxIter=100)])
+    """Feature stages and logistic regression fitted per fold on counted terms; oof and fold-mean test preds."""
+    make = lambda: Pipeline(stages=[*stages, Checkpoint(), LogisticRegression(labelCol="target", featuresCol=features_col,
+                                                                               regParam=0.01, maxIter=100)])
     return tr.cross_validate(data, make)
 
 
@@ -212,7 +226,8 @@ def disaster_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "disaster_post_classifier")
     data = _posts_data(spark, data_dir)
     data.select("id", "clean").write.parquet(out + "/clean_posts")
-    preds, folds, pooled = _text_cv(data.cache(), _word_pipeline("clean", "w"), "w_tfidf")
+    counted = _word_counts(data, "clean").select("id", "dataset", "fold", "target", "word_tf")
+    preds, folds, pooled = _text_cv(counted, [IDF(inputCol="word_tf", outputCol="tfidf", minDocFreq=2)], "tfidf")
     res = preds.select("id", "dataset", "fold", "pred", F.when(F.col("pred") >= 0.5, 1).otherwise(0).alias("label"))
     stores.write_submission(res.where(F.col("dataset") == "test").select("id", F.col("label").alias("target")),
                             out + "/submission")
@@ -228,17 +243,17 @@ def hybrid_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     emb = vz.document_embedding(data.select("id", "text"), word_vectors(spark, data_dir), dim=50)
     data = data.select("*", *[stats[n].cast("double").alias(n) for n in numeric]) \
         .join(emb.select("id", array_to_vector(F.transform("vec", lambda x: x * 0.6)).alias("emb")), "id") \
-        .withColumn("chars", F.split(F.lower("text"), ""))
-    stages = _word_pipeline("clean", "w") + [
-        NGram(n=3, inputCol="chars", outputCol="c3"), NGram(n=4, inputCol="chars", outputCol="c4"),
-        NGram(n=5, inputCol="chars", outputCol="c5"),
-        SQLTransformer(statement="SELECT *, concat(c3, c4, c5) AS cterms FROM __THIS__"),
-        HashingTF(inputCol="cterms", outputCol="c_tf", numFeatures=1 << 18), IDF(inputCol="c_tf", outputCol="c_tfidf", minDocFreq=3),
-        VectorAssembler(inputCols=numeric, outputCol="stats_raw"),
+        .withColumn("_chars", F.split(F.lower("text"), ""))
+    counted = _term_counts(_word_counts(data, "clean"), "_chars", "char_tf", (3, 4, 5))
+    counted = tr.assemble(counted, numeric, "stats_raw").select(
+        "id", "dataset", "fold", "target", "word_tf", "char_tf", "stats_raw", "emb")
+    stages = [
+        IDF(inputCol="word_tf", outputCol="word_tfidf", minDocFreq=2),
+        IDF(inputCol="char_tf", outputCol="char_tfidf", minDocFreq=3),
         StandardScaler(inputCol="stats_raw", outputCol="stats", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["w_tfidf", "c_tfidf", "stats", "emb"], outputCol="hybrid"),
+        VectorAssembler(inputCols=["word_tfidf", "char_tfidf", "stats", "emb"], outputCol="hybrid"),
     ]
-    preds, _, _ = _text_cv(data.cache(), stages, "hybrid")
+    preds, _, _ = _text_cv(counted, stages, "hybrid")
     return preds.select("id", "dataset", "pred")
 
 
@@ -262,7 +277,8 @@ def toxic_comment_classifier(spark: SparkSession, data_dir: str, n_features: int
         HashingTF(inputCol="c3", outputCol="ctf", numFeatures=n_features),
         VectorAssembler(inputCols=["wtf", "ctf"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="x", minDocFreq=2),
-    ]).fit(base.where("_lab")).transform(base).select("id", "fold", "dataset", *LABEL_COLS, "x").cache()
+    ]).fit(base.where("_lab")).transform(base).select("id", "fold", "dataset", *LABEL_COLS, "x")
+    feats = Checkpoint().transform(feats).cache()
     out = run_dir(spark, "toxic_comment_classifier")
     per_label, auc_rows = {}, []
     for label in LABEL_COLS:
