@@ -2,10 +2,12 @@
 
 Word n-grams of the test items are seeds. A bit filter of bounded size picks the
 places in the corpus where a seed may stand; only the passages around them leave
-the scan. Passages and items meet by a join on their seeds. A seed much more
-frequent than the others of its item is a common phrase and proposes nothing.
-Smith-Waterman alignment of words then scores each proposal, so edited copies
-count in proportion to what is left of the item.
+the scan. Equal passages are judged once, however many documents hold them.
+Passages and items meet by a join on their seeds, and one common seed is enough,
+however frequent it is. A pair goes unaligned only where the passage lacks so many
+of the item's words that no alignment can reach the limit. Smith-Waterman
+alignment of words scores the others, so edited copies count in proportion to
+what is left of the item.
 """
 
 from __future__ import annotations
@@ -148,31 +150,38 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 4, least: float = 0.6
     seeds = stored(find_seeds(items, n), "seeds")
     n_seeds, longest = seeds.agg(F.count("*"), F.coalesce(F.max("n_words"), F.lit(0))).first()
     passages = find_passages(docs, seed_filter(seeds, n_seeds), n, longest)
-    passages = stored(passages.withColumn("passage", F.xxhash64("doc_id", "start", "words")), "passages")
-
-    hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    seen = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("times")), "seed", "left").fillna(0, ["times"])
-    usual = seen.groupBy("item_id").agg(F.percentile_approx("times", 0.5).alias("usual"))
-    rare = seen.join(usual, "item_id").where("times <= 10 * usual + 100").select("seed", "item_id")
-    proposals = hits.join(rare, "seed").select("passage", "item_id").distinct()
-    wanted = (proposals.join(passages.select("passage", "doc_id", "start", "words").dropDuplicates(["passage"]), "passage")
+    passages = stored(passages.withColumn("passage", F.xxhash64("words")), "passages")
+
+    proposals = (passages.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id"), "seed")
+                 .select("passage", "item_id").distinct())
+    wanted = (proposals.join(passages.select("passage", "words").dropDuplicates(["passage"]), "passage")
               .join(items.select("item_id", F.col("text").alias("item")).dropDuplicates(["item_id"]), "item_id"))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
         for batch in batches:
-            scores, ends = [], []
-            for item, passage, start in zip(*(batch[c].to_pylist() for c in ("item", "words", "start")), strict=True):
-                item_words, words = (known.ngrams(w, 1) for w in (WORDS.findall(item.lower()), passage.split(" ")))
+            kept, scores, ends, read = [], [], [], {}
+            last, words = None, None
+            for i, (item, passage) in enumerate(zip(batch["item"].to_pylist(), batch["words"].to_pylist(), strict=True)):
+                if item not in read:
+                    read[item] = known.ngrams(WORDS.findall(item.lower()), 1)
+                if passage != last:
+                    last, words = passage, known.ngrams(passage.split(" "), 1)
+                item_words = read[item]
+                if np.isin(item_words, words).sum() / len(item_words) < least:
+                    continue
                 best, end = align(item_words, words)
-                scores.append(best / len(item_words))
-                ends.append(start + end)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(scores, pa.float64()),
-                                              pa.array(ends, pa.int64())], ["doc_id", "item_id", "score", "word_end"])
-
-    doc_kind, item_kind = (wanted.schema[c].dataType.simpleString() for c in ("doc_id", "item_id"))
-    found = wanted.select("doc_id", "item_id", "start", "words", "item").mapInArrow(
-        scored, f"doc_id {doc_kind}, item_id {item_kind}, score double, word_end long")
-    best = F.max(F.struct("score", "word_end"))
-    return found.where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", "best.*")
+                if best / len(item_words) >= least:
+                    kept.append(i)
+                    scores.append(best / len(item_words))
+                    ends.append(end)
+            yield pa.RecordBatch.from_arrays(
+                [batch["passage"].take(pa.array(kept, pa.int64())), batch["item_id"].take(pa.array(kept, pa.int64())),
+                 pa.array(scores, pa.float64()), pa.array(ends, pa.int64())], ["passage", "item_id", "score", "end"])
+
+    item_kind = wanted.schema["item_id"].dataType.simpleString()
+    found = wanted.select("passage", "item_id", "words", "item").mapInArrow(
+        scored, f"passage long, item_id {item_kind}, score double, end long")
+    best = F.max(F.struct("score", (F.col("start") + F.col("end")).alias("word_end")))
+    return passages.select("passage", "doc_id", "start").join(found, "passage").groupBy("doc_id", "item_id").agg(
+        best.alias("best")).select("doc_id", "item_id", "best.*")
