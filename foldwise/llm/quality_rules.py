@@ -28,8 +28,8 @@ def _next(items: str, by: int = 1) -> Column:
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the counts that quality rules are based on to each row of ``docs``; a null text has no words.
 
-    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier one), ``n_repeat_words`` (words in windows of three that
+    ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (lines with a word),
+    ``n_dup_lines`` (those that equal an earlier one), ``n_repeat_words`` (words in windows of three that
     occur at least twice in the text) and ``n_capitals``. Windows are compared by
     a 64-bit hash, so a false match within one text is out of reach.
     """
@@ -41,6 +41,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "word_chars": (F.length(text) - F.length(F.regexp_replace(text, f"({WORD})", ""))).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_windows": F.slice(F.arrays_zip("_words", _next("_words").alias("b"), _next("_words", 2).alias("c")),
                             F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))})
@@ -69,7 +70,7 @@ def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     measured = stored(measured.withColumns({
         "symbol_ratio": F.col("n_symbols") / chars, "capital_ratio": F.col("n_capitals") / chars,
-        "repeat_ratio": F.col("n_repeat_words") / words, "dup_line_ratio": F.col("n_dup_lines") / words,
+        "repeat_ratio": F.col("n_repeat_words") / words, "dup_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "word_length": F.col("word_chars") / words,
         "base_failed": (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
     }), "quality-measures")
