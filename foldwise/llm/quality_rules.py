@@ -3,7 +3,8 @@
 A document is measured by ratios (symbols, capitals, repeated words and lines)
 and by the mean length of its words. Quantile sketches of each measure, merged
 per language and source, give the usual range; a document far outside it is
-rejected. A few fixed rules reject documents that are too short or mostly
+rejected. The fewer documents a group has, the more the sketches of its whole
+language, its whole source and the corpus count. A few fixed rules reject documents that are too short or mostly
 repetition. Texts are measured by SQL functions in one pass; only the measures
 are aggregated and joined.
 """
@@ -60,8 +61,11 @@ def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4
     """Measures, ``base_failed`` and ``kept`` for each row of ``docs`` (with ``lang`` and ``source``).
 
     The limit of a measure is its upper quartile plus ``spreads`` times the
-    distance between the quartiles, within the row's language and source. Groups of
-    fewer than ``least_group`` rows use the merged sketches of all rows instead.
+    distance between the quartiles, within the row's language and source. A group of
+    fewer than ``least_group`` rows moves towards it in proportion to its rows,
+    from the higher limit of its language and its source, which start from that of
+    all rows in the same way. Whatever these say, the limit leaves room for what
+    several rows of the group have in common.
     Null languages and sources form groups of their own. Repeated rows stay.
     ``with_row`` adds ``row``, a struct of all columns of ``docs``.
     """
@@ -75,19 +79,37 @@ def quality_verdicts(docs: DataFrame, least_group: int = 200, spreads: float = 4
         "base_failed": (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
     }), "quality-measures")
 
-    groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES))
+    groups = stored(measured.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES)), "quality-groups")
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES)]
+    share = F.least(F.lit(1.0), F.col("n") / least_group)
+
+    def quantile(sketch: str, q: float) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
 
     def limit(sketch: str, least: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quantile(sketch, 0.25), quantile(sketch, 0.75)
         return high + spreads * F.greatest(high - low, F.lit(least))
 
-    overall = (groups.agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES))
-               .select(*(F.when(F.col("n") > 0, limit(name, least)).alias(name) for name, least in MEASURES.items())).first())
-    limits = groups.select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *(F.when(F.col("n") >= least_group, limit(name, least)).otherwise(F.lit(overall[name])).alias(f"most_{name}")
-          for name, least in MEASURES.items()))
+    def common(sketch: str, least: float) -> Column:
+        """What rows of a group share: the upper quartile, nearer to the median in small groups; none for a single row."""
+        low, middle, high = (quantile(sketch, q) for q in (0.25, 0.5, 0.75))
+        return F.when(F.col("n") > 1, middle + (1 - 2 / F.col("n")) * (high - middle) + spreads * F.greatest(middle - low, F.lit(least)))
+
+    overall = groups.agg(*merged).select(
+        *(F.when(F.col("n") > 0, limit(name, least)).alias(name) for name, least in MEASURES.items())).first()
+
+    def wider(by: str) -> DataFrame:
+        """Limits of each whole language or source."""
+        return groups.groupBy(by).agg(*merged).select(F.col(by).alias(f"_{by}"), *(
+            (share * limit(name, least) + (1 - share) * F.lit(overall[name])).alias(f"{by}_{name}") for name, least in MEASURES.items()))
+
+    limits = groups
+    for by in ("lang", "source"):
+        limits = limits.join(wider(by), F.col(by).eqNullSafe(F.col(f"_{by}"))).drop(f"_{by}")
+    limits = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(
+        F.greatest(share * limit(name, least) + (1 - share) * F.greatest(f"lang_{name}", f"source_{name}"),
+                   common(name, least)).alias(f"most_{name}") for name, least in MEASURES.items()))
     judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     usual = F.lit(True)
     for name in MEASURES:
