@@ -105,3 +105,21 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     from foldwise.llm.decontamination import find_leaks
 
     return find_leaks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of every document to be toxic, learned from three quarters of the labelled ones."""
+    from foldwise.llm.toxicity import fit_toxicity, score_toxicity
+
+    docs, labels = documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    from foldwise.llm.phrases import mine_phrases
+
+    return mine_phrases(documents(spark, sf_dir))
