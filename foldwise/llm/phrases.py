@@ -32,7 +32,7 @@ MOST_KNOWN = 400_000
 #: One word in so many begins a chunk.
 CHUNK_WORDS = 16
 #: Chunks counted together.
-MOST_CHUNKS = 200_000
+MOST_CHUNKS = 50_000
 
 
 class ChunkStarts(dict):
