@@ -113,7 +113,9 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     docs, labels = documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = fit_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    # texts are always dealt to their labels, so that the work grows evenly whatever the number of labels
+    labels = labels.select("doc_id", "toxic").hint("shuffle_hash")
+    model = fit_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.common import texts
+from foldwise.llm.common import stored, texts
 
 WORDS = re.compile(r"[^\W_]+")
 #: Lengths of the beginnings that are counted; a word's end is a letter of its own.
@@ -190,17 +190,16 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     known = labelled.where("toxic in (0, 1)").withColumn("text", F.coalesce("text", F.lit("")))
     held_back = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    counts = count_beginnings(known.where(~held_back))
+    counts = stored(count_beginnings(known.where(~held_back)), "word-beginnings")
     n_words = counts.where(F.length("start") == SHORTEST).agg(F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0
     weights = log_odds(counts.where(F.col("toxic") + F.col("clean") >= LEAST_SHARE * n_words).toArrow())
 
-    found = find_toxic_passages(known.where(held_back).withColumn("doc_id", F.lit(0)), weights, "toxic").cache()
+    found = stored(find_toxic_passages(known.where(held_back).withColumn("doc_id", F.lit(0)), weights, "toxic"), "toxic-passages")
     words, chance, excess = found.where("toxic = 0").agg(
         F.sum("n_words"), F.sum(F.size("passages")),
         F.sum(F.expr(f"aggregate(passages, 0D, (sum, x) -> sum + x.score - {LEAST_ODDS})"))).first()
     rate, decay = ((chance or 0) + 1) / ((words or 0) + 1), ((chance or 0) + 1) / ((excess or 0.0) + 1)
     seen = with_surprise(found, rate, decay).groupBy("toxic", F.round(F.log1p("surprise"), 2).alias("x")).count().toArrow()
-    found.unpersist()
     slope, intercept = logistic_curve(*(seen[name].to_numpy().astype(float) for name in ("x", "toxic", "count")))
     return ToxicityModel(weights, rate, decay, slope, intercept)
 
