@@ -25,6 +25,12 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: Sequence[f
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
+    return quantiles_of_counts(counts, group_cols, probs, prefix)
+
+
+def quantiles_of_counts(counts: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
+                        prefix: str = "q") -> DataFrame:
+    """``exact_quantiles`` of values that are counted already: ``_v`` (a distinct value of its group) and ``_c``."""
     counts = prefix_sums(counts, group_cols, ["_v"], ["_c"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     targets = F.array(*[F.struct(

@@ -24,6 +24,7 @@ from foldwise.functions.auc import grouped_auc
 from foldwise.functions.hashing import seeded_hash
 from foldwise.functions.prefix import row_ranks
 from foldwise.functions.quantiles import column_quantiles
+from foldwise.session import cut_lineage
 from foldwise.operators.encoders import ORD_1_LEVELS, ORD_2_LEVELS, letter_rank, map_levels
 
 NUMERIC = [f"num_{i}" for i in range(10)]
@@ -75,6 +76,15 @@ def assemble(df: DataFrame, features: Sequence[str], out_col: str = "features")
     return VectorAssembler(inputCols=list(features), outputCol=out_col, handleInvalid="keep").transform(df)
 
 
+def training_table(df: DataFrame, rows_each: int = 20_000) -> DataFrame:
+    """``df`` saved for many fits, in partitions of about ``rows_each`` rows.
+
+    Each round of a fit is a job of its own, so needless partitions cost more than they save.
+    """
+    stored = cut_lineage(df)
+    return cut_lineage(stored.repartition(max(1, stored.count() // rows_each)))
+
+
 def standardise(df: DataFrame, features: Sequence[str], fit_on: DataFrame) -> DataFrame:
     """(x - mean) / population std with statistics from ``fit_on`` (constant columns become 0)."""
     stats = fit_on.agg(*[a for c in features for a in (F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}"))])

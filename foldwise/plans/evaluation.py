@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.auc import grouped_auc
 from foldwise.operators import metrics as mt
 from foldwise.plans.common import current, keystrokes, scored_oof
-from foldwise.session import run_dir
+from foldwise.session import cut_lineage, run_dir, stable_dir
 from foldwise.sources import stores
+from foldwise.sources.run_log import append_runs, read_run_log, start_run_log
 from foldwise.sources.tables import EXPERIMENTS, read_table
 
 
@@ -104,21 +107,45 @@ def write_submission(spark: SparkSession, data_dir: str, experiment: str = "gbt_
     return out
 
 
-def record_experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled and per-fold AUC of each experiment's current oof predictions; appended to the run log."""
+def experiment_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled and per-fold AUC of each experiment's current oof predictions."""
     scored = scored_oof(spark, data_dir).cache()
     pooled = grouped_auc(scored, ["experiment"], "pred", "target", "cv_score")
     per_fold = grouped_auc(scored, ["experiment", "fold"], "pred", "target")
     folds = per_fold.groupBy("experiment").agg(
         F.array_sort(F.collect_list(F.struct("fold", "auc"))).alias("_f"))
     counts = scored.groupBy("experiment").agg(F.count(F.lit(1)).alias("num_samples"))
-    out = (pooled.join(folds, "experiment").join(counts, "experiment")
-           .select(F.col("experiment").alias("exp_name"), "cv_score",
-                   F.transform("_f", lambda x: x["auc"]).alias("fold_scores"),
-                   "num_samples", F.lit("auc").alias("metric")))
-    stores.append_runs(out.withColumn("recorded_at", F.current_timestamp()),
-                       run_dir(spark, "record_experiment_summary") + "/runs")
-    return out
+    return (pooled.join(folds, "experiment").join(counts, "experiment")
+            .select(F.col("experiment").alias("exp_name"), "cv_score",
+                    F.transform("_f", lambda x: x["auc"]).alias("fold_scores"),
+                    "num_samples", F.lit("auc").alias("metric")))
+
+
+def log_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
+    """Append the experiment summaries to the run log of these tables; the summaries, the log and their batch.
+
+    The log begins with the runs in ``runs``. Summaries that it holds already are not appended again.
+    """
+    log = stable_dir(spark, "run_log", f"{crc32(data_dir.rstrip('/').encode()):08x}")
+    start_run_log(read_table(spark, data_dir, "runs").distinct(), log)
+    summaries = cut_lineage(experiment_summaries(spark, data_dir))
+    content = F.xxhash64("exp_name", "num_samples", F.round("cv_score", 9))
+    batch = f"summaries-{summaries.agg(F.sum(content.cast('decimal(38,0)'))).first()[0]}"
+    append_runs(summaries.withColumn("status", F.lit("COMPLETE")), log, batch)
+    return summaries, log, batch
+
+
+def record_experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled and per-fold AUC of each experiment's current oof predictions; appended to the run log."""
+    return log_summaries(spark, data_dir)[0]
+
+
+def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after the newest experiment summaries were appended to it."""
+    _, log, batch = log_summaries(spark, data_dir)
+    return read_run_log(spark, log).select(
+        "run_id", "exp_name", "metric", "status", "cv_score", "fold_scores", "num_samples",
+        F.coalesce(F.col("batch") == batch, F.lit(False)).alias("is_new"))
 
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -29,8 +29,9 @@ from foldwise.operators.encoders import mod_folds, rank_strings
 from foldwise.plans.common import current, train_test
 from foldwise.plans.ensembling import oof_rows
 from foldwise.plans.evaluation import prediction_matrix
-from foldwise.session import cut_lineage, run_dir
+from foldwise.session import cut_lineage, run_dir, stable_dir
 from foldwise.sources import stores
+from foldwise.sources.run_log import append_runs
 from foldwise.sources.tables import EXPERIMENTS, LABEL_COLS, read_table, validate_schema
 
 
@@ -71,7 +72,7 @@ def essay_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                      [per_fold.get(f) for f in range(5)])],
                                    "exp_name string, model_name string, metric string, cv_score double, "
                                    "fold_scores array<double>")
-    stores.append_runs(record.withColumn("recorded_at", F.current_timestamp()), out + "/runs")
+    append_runs(record.withColumn("status", F.lit("COMPLETE")), stable_dir(spark, "training_runs"))
     stores.write_submission(preds.where(F.col("dataset") == "test").select("id", F.col("score_pred").alias("score")),
                             out + "/submission")
     return preds.select("id", "dataset", F.col("fold").cast("int"), "score_pred")
@@ -79,7 +80,6 @@ def essay_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_fold_store(spark: SparkSession, train: DataFrame, name: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Stratified folds saved under the fold store and reused while the id set is unchanged."""
-    from foldwise.session import stable_dir
     base = stable_dir(spark, "fold_store", name, f"stratified_k={k}_seed={seed}")
     cur = stores.latest_version(spark, base)
     if cur is not None:
@@ -122,7 +122,7 @@ def tabular_tune_and_record(spark: SparkSession, data_dir: str) -> DataFrame:
                                      best[1])],
                                    "exp_name string, model_name string, metric string, cv_score double, "
                                    "fold_scores array<double>, params string")
-    stores.append_runs(record, out + "/runs")
+    append_runs(record.withColumn("status", F.lit("COMPLETE")), stable_dir(spark, "training_runs"))
     stores.write_submission(preds.where(F.col("dataset") == "test").select("id", F.col("pred").alias("target")),
                             out + "/submission")
     return preds.select("id", "dataset", "fold", "pred")

@@ -72,6 +72,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
