@@ -3,15 +3,16 @@
 Word n-grams of the test items are seeds. A bit filter of bounded size picks the
 places in the corpus where a seed may stand; only the passages around them leave
 the scan. Equal passages are judged once, however many documents hold them.
-Passages and items meet by a join on their seeds, and one common seed is enough,
-however frequent it is. A pair goes unaligned only where the passage lacks so many
-of the item's words that no alignment can reach the limit. Smith-Waterman
-alignment of words scores the others, so edited copies count in proportion to
-what is left of the item.
+Passages and items meet by a join on their seeds. An alignment that reaches the
+limit leaves a certain number of an item's seeds whole, so pairs that share fewer
+go unaligned, and none is lost by it however its edits are spread: items have seeds
+so short that at least one is always left. Smith-Waterman alignment of words scores
+the other pairs, so edited copies count in proportion to what is left of the item.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -20,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.llm.bit_filters import bit_filter, chained, maybe_held
 from foldwise.llm.common import stored, texts
 
 WORDS = re.compile(r"\w+")
-#: Bits for each seed in the filter, places tested for each n-gram, and most bits in all (64 MB).
-BITS_EACH, PROBES, MOST_BITS = 64, 4, 2**29
 MOST_KNOWN = 400_000
-ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+#: Words in a seed, where an item is long enough for so many.
+LONGEST_SEED = 3
 
 
 class Words(dict):
@@ -40,20 +41,22 @@ class Words(dict):
         found = self[word] = xxh64_intdigest(word.encode("utf-8", "replace"))
         return found
 
-    def ngrams(self, words: list[str], n: int) -> np.ndarray:
-        """Hash of the ``n`` words from each place; a shorter text has one n-gram, its own words."""
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        n = min(n, len(words))
-        total = np.zeros(max(0, len(words) - n + 1), np.uint64)
-        for k in range(n):
-            total = (total ^ hashes[k:len(words) - n + 1 + k]) * ODD[0]
-            total ^= total >> np.uint64(29)
-        return total if words else total[:0]
+    def hashes(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def probe(ngrams: np.ndarray, odd: np.uint64, bits: int) -> np.ndarray:
-    """One place of each n-gram in a filter of ``bits`` (a power of two)."""
-    return ((ngrams * odd) >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+def seed_rule(n_words: int, least: float) -> tuple[int, int]:
+    """Words in the seeds of an item of ``n_words``, and how many seeds any copy that reaches ``least`` keeps.
+
+    A copy with ``m`` matching words and ``e`` edits scores ``m - e``. Its edits cut
+    the matching words into ``e + 1`` stretches at most, each of which lacks
+    ``n - 1`` seeds of ``n`` words. The number left is smallest for the most edits.
+    """
+    edits = n_words - math.ceil(least * n_words - 1e-9)
+    for n in range(LONGEST_SEED, 1, -1):
+        if (kept := n_words - (n - 1) * (edits + 1)) >= 1:
+            return n, kept
+    return 1, 1
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -69,8 +72,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def find_seeds(items: DataFrame, n: int) -> DataFrame:
-    """``seed``, ``item_id`` and ``n_words`` for each distinct n-gram of each item."""
+def find_seeds(items: DataFrame, least: float) -> DataFrame:
+    """``seed``, ``item_id``, ``n_words``, ``size`` (words in the seed) and ``kept`` for each distinct seed of each item.
+
+    A copy of the item that reaches ``least`` shares ``kept`` of its distinct seeds or more.
+    """
 
     def seeded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
@@ -78,34 +84,23 @@ def find_seeds(items: DataFrame, n: int) -> DataFrame:
             rows = []
             for item, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = WORDS.findall(text.lower())
-                rows += [(seed, item, len(words)) for seed in np.unique(known.ngrams(words, n)).view(np.int64).tolist()]
+                if len(words) > 1:
+                    size, kept = seed_rule(len(words), least)
+                    seeds = chained(known.hashes(words), size)
+                    distinct = np.unique(seeds).view(np.int64).tolist()
+                    kept = max(1, kept - (len(seeds) - len(distinct)))
+                    rows += [(seed, item, len(words), size, kept) for seed in distinct]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["seed", "item_id", "n_words"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
+                                                 ["seed", "item_id", "n_words", "size", "kept"])
 
     source = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).where("item_id is not null")
     kind = source.schema["item_id"].dataType.simpleString()
-    return source.mapInArrow(seeded, f"seed long, item_id {kind}, n_words long").distinct()
-
-
-def seed_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
-    """Bytes of a bit filter that holds all seeds; its size is bounded, whatever their number."""
-    bits = min(MOST_BITS, max(2**16, 1 << (BITS_EACH * n_seeds - 1).bit_length()))
-
-    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = np.unique(np.concatenate([probe(batch["seed"].to_numpy().view(np.uint64), odd, bits) for odd in ODD[:PROBES]]))
-            yield pa.RecordBatch.from_arrays([pa.array(places)], ["place"])
-
-    bytes_set = (seeds.select("seed").mapInArrow(placed, "place long")
-                 .groupBy(F.expr("place div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(place % 8 as int))")).alias("bits")))
-    held = np.zeros(bits // 8, np.uint8)
-    found = bytes_set.toArrow()
-    held[found["byte"].to_numpy()] = found["bits"].to_numpy().astype(np.uint8)
-    return held
+    return source.mapInArrow(seeded, f"seed long, item_id {kind}, n_words long, size long, kept long").distinct()
 
 
-def find_passages(docs: DataFrame, held: np.ndarray, n: int, margin: int) -> DataFrame:
-    """``doc_id``, ``start`` (in words), ``words`` and ``seeds`` of each passage where the filter has an n-gram.
+def find_passages(docs: DataFrame, held: np.ndarray, sizes: list[int], margin: int) -> DataFrame:
+    """``doc_id``, ``start`` (in words), ``words`` and ``seeds`` of each passage where the filter has seeds of these sizes.
 
     Places at most ``margin`` words apart share a passage, which reaches as far to both sides.
     """
@@ -117,16 +112,18 @@ def find_passages(docs: DataFrame, held: np.ndarray, n: int, margin: int) -> Dat
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words = WORDS.findall(text.as_py().lower())
-                ngrams = known.ngrams(words, n)
-                at = np.arange(len(ngrams))
-                for odd in ODD[:PROBES]:
-                    place = probe(ngrams[at], odd, 8 * len(table))
-                    at = at[table[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
+                hashes = known.hashes(words)
+                ngrams = [chained(hashes, size) for size in sizes]
+                hits = [maybe_held(table, x) for x in ngrams]
+                at = np.concatenate([np.empty(0, np.int64), *hits])
                 if len(at):
-                    for run in np.split(at, np.flatnonzero(np.diff(at) > margin) + 1):
+                    order = np.argsort(at)
+                    at, seeds = at[order], np.concatenate([x[hit] for x, hit in zip(ngrams, hits, strict=True)])[order]
+                    cuts = np.flatnonzero(np.diff(at) > margin) + 1
+                    for run, own in zip(np.split(at, cuts), np.split(seeds, cuts), strict=True):
                         start = max(0, int(run[0]) - margin)
-                        rows.append((doc_id, start, " ".join(words[start:int(run[-1]) + n + margin]),
-                                     np.unique(ngrams[run]).view(np.int64)))
+                        rows.append((doc_id, start, " ".join(words[start:int(run[-1]) + LONGEST_SEED + margin]),
+                                     np.unique(own).view(np.int64)))
             if rows:
                 doc_ids, starts, passages, seeds = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -138,22 +135,24 @@ def find_passages(docs: DataFrame, held: np.ndarray, n: int, margin: int) -> Dat
     return source.mapInArrow(scan, f"doc_id {kind}, start long, words string, seeds array<long>")
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, n: int = 4, least: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:
     """Documents that hold an item of ``items`` (``item_id``, ``text``): ``doc_id``, ``item_id``, ``score``, ``word_end``.
 
     ``score`` is the alignment score as a share of the item's words, 1 for an
     exact copy; pairs below ``least`` are left out. ``word_end`` is the number of
     words up to the end of the copy. One row for each document and item; repeated
-    rows of a document count once. Null ids of documents are kept, items without
-    words or id match nothing.
+    rows of a document count once. Null ids of documents are kept. Items without id
+    or of fewer than two words match nothing: a single word is no passage.
     """
-    seeds = stored(find_seeds(items, n), "seeds")
-    n_seeds, longest = seeds.agg(F.count("*"), F.coalesce(F.max("n_words"), F.lit(0))).first()
-    passages = find_passages(docs, seed_filter(seeds, n_seeds), n, longest)
+    seeds = stored(find_seeds(items, least), "seeds")
+    n_seeds, longest, sizes = seeds.agg(F.count("*"), F.coalesce(F.max("n_words"), F.lit(0)), F.collect_set("size")).first()
+    margin = math.ceil((2 - least) * longest)  # a copy that reaches the limit is no longer than that
+    passages = find_passages(docs, bit_filter(seeds.select("seed"), n_seeds), sorted(sizes), margin)
     passages = stored(passages.withColumn("passage", F.xxhash64("words")), "passages")
 
-    proposals = (passages.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id"), "seed")
-                 .select("passage", "item_id").distinct())
+    proposals = (passages.select("passage", F.explode("seeds").alias("seed")).distinct()
+                 .join(seeds.select("seed", "item_id", "kept"), "seed").groupBy("passage", "item_id")
+                 .agg(F.count("*").alias("shared"), F.max("kept").alias("kept")).where("shared >= kept").select("passage", "item_id"))
     wanted = (proposals.join(passages.select("passage", "words").dropDuplicates(["passage"]), "passage")
               .join(items.select("item_id", F.col("text").alias("item")).dropDuplicates(["item_id"]), "item_id"))
 
@@ -164,9 +163,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 4, least: float = 0.6
             last, words = None, None
             for i, (item, passage) in enumerate(zip(batch["item"].to_pylist(), batch["words"].to_pylist(), strict=True)):
                 if item not in read:
-                    read[item] = known.ngrams(WORDS.findall(item.lower()), 1)
+                    read[item] = known.hashes(WORDS.findall(item.lower()))
                 if passage != last:
-                    last, words = passage, known.ngrams(passage.split(" "), 1)
+                    last, words = passage, known.hashes(passage.split(" "))
                 item_words = read[item]
                 if np.isin(item_words, words).sum() / len(item_words) < least:
                     continue
