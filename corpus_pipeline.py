@@ -24,8 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; one that loses all its words goes."""
-    cleaned = dedup_lines(docs)
+    own = {name: f"_own_{name}" for name in docs.columns if name.lower() in ("n_lines", "n_dropped")}
+    cleaned = dedup_lines(docs.withColumnsRenamed(own))
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = left.drop("n_lines", "n_dropped").withColumnsRenamed({new: name for name, new in own.items()})
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
