@@ -105,6 +105,25 @@ def one_hot(train: DataFrame, test: DataFrame, cols: Sequence[str], id_col: str
         F.when(F.col("value") == F.col("level"), 1).otherwise(0).alias("indicator"))
 
 
+def sum_contrast(train: DataFrame, test: DataFrame, cols: Sequence[str], id_col: str = "id") -> DataFrame:
+    """Sum-contrast codes of columns with few levels: one number fewer than levels, the last level all -1.
+
+    Levels are numbered by first appearance in order of id. Nulls count as the most
+    frequent training value; a value that training rows lack is 0 everywhere.
+    """
+    seen = long_form(train, id_col, cols).groupBy("column", "value").agg(F.count("*").alias("_n"), F.min(id_col).alias("_first"))
+    usual = seen.where(F.col("value").isNotNull()).groupBy("column").agg(F.min_by("value", F.struct(-F.col("_n"), "value")).alias("_usual"))
+    levels = seen.join(usual, "column").groupBy("column", "_usual", F.coalesce("value", "_usual").alias("value")).agg(
+        F.min("_first").alias("_first"))
+    coded = levels.groupBy("column", "_usual").agg(  # one short list of levels for each column
+        F.transform(F.array_sort(F.collect_list(F.struct("_first", "value"))), lambda level: level["value"]).alias("_levels"))
+    rows = long_form(_both(train, test, id_col, cols), id_col, cols).join(F.broadcast(coded), "column", "left")
+    place, last = F.array_position("_levels", F.coalesce("value", "_usual")), F.size("_levels")
+    numbers = F.transform(F.slice("_levels", 1, F.greatest(last - 1, F.lit(0))), lambda _, i:
+                          F.when(place == last, -1).when(place == i + 1, 1).otherwise(0))
+    return rows.select(id_col, "column", F.coalesce(numbers, F.array().cast("array<int>")).alias("contrast"))
+
+
 def binary_encode(train: DataFrame, test: DataFrame, cols: Sequence[str],
                   id_col: str = "id") -> DataFrame:
     """Codes by first appearance (train by id, then test by id); null = max code + 1; bits MSB first."""
@@ -324,6 +343,35 @@ def oof_encode(train: DataFrame, test: DataFrame, cols: Sequence[str], formula:
     return enc_train.unionByName(enc_test)
 
 
+def target_encode_refit(train: DataFrame, test: DataFrame, cols: Sequence[str], s: float = 20.0, id_col: str = "id",
+                        target_col: str = "target", fold_col: str = "fold") -> DataFrame:
+    """Smoothed target means: by the other folds for training rows, by one map of all training rows for test rows.
+
+    The prior is the target mean of the rows that the map was learned from. A null or
+    unknown value gives the prior; ``te`` is null where there is nothing to learn from.
+    """
+    y = F.col(target_col).cast("double")
+    rows = long_form(train, id_col, cols, extra=[fold_col, target_col])
+    own = rows.where(F.col("value").isNotNull()).groupBy("column", "value", fold_col).agg(
+        F.count("*").alias("_n"), F.sum(y).alias("_s"))
+    known = own.groupBy("column", "value").agg(F.sum("_n").alias("_all_n"), F.sum("_s").alias("_all_s"))
+    totals = train.agg(F.count("*").alias("_rows"), F.coalesce(F.sum(y), F.lit(0.0)).alias("_sum"))
+    fold_sums = train.groupBy(fold_col).agg(F.count("*").alias("_fold_rows"), F.sum(y).alias("_fold_sum"))
+    priors = attach_row(fold_sums, totals).select(
+        fold_col, F.try_divide(F.col("_sum") - F.col("_fold_sum"), F.col("_rows") - F.col("_fold_rows")).alias("_mu"))
+
+    def smoothed(n: Column, total: Column, prior: Column) -> Column:
+        return F.coalesce((total + s * prior) / (n + s), prior)
+
+    others = own.join(known, ["column", "value"]).select(
+        "column", "value", fold_col, (F.col("_all_n") - F.col("_n")).alias("_n"), (F.col("_all_s") - F.col("_s")).alias("_s"))
+    coded_train = rows.join(others, ["column", "value", fold_col], "left").join(F.broadcast(priors), fold_col).select(
+        id_col, "column", smoothed(F.col("_n"), F.col("_s"), F.col("_mu")).alias("te"))
+    coded_test = attach_row(long_form(test, id_col, cols).join(known, ["column", "value"], "left"), totals).select(
+        id_col, "column", smoothed(F.col("_all_n"), F.col("_all_s"), F.try_divide("_sum", "_rows")).alias("te"))
+    return coded_train.unionByName(coded_test)
+
+
 def ordered_target_encode(train: DataFrame, test: DataFrame, col: str, n_perm: int = 3,
                           s: float = 10.0, seed: int = 42, id_col: str = "id",
                           target_col: str = "target") -> DataFrame:

@@ -66,6 +66,14 @@ def impute_group_median(train: DataFrame, test: DataFrame, value_col: str,
     return out.select(id_col, F.coalesce(value_col, "_m2", "_m1", "_m0").alias(value_col))
 
 
+def derived_columns(df: DataFrame, cols: Sequence[str], id_col: str = "id") -> DataFrame:
+    """ln(1 + x), squares and products of all column pairs, one row for each id and feature; null where an input is missing."""
+    values = {f"{c}_log": F.when(F.col(c) > -1, F.log1p(c)) for c in cols} | {f"{c}_sq": F.col(c) * F.col(c) for c in cols}
+    values |= {f"{a}_x_{b}": F.col(a) * F.col(b) for i, a in enumerate(cols) for b in cols[i + 1:]}
+    return df.select(id_col, F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), value.alias("value"))
+                                                for name, value in values.items()])))
+
+
 def scale_numeric(train: DataFrame, test: DataFrame, cols: Sequence[str], id_col: str = "id") -> DataFrame:
     """Standard (population std), min-max and robust (median, IQR) scaling fitted on train."""
     moments = train.agg(*[a for c in cols for a in (

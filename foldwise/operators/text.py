@@ -143,10 +143,16 @@ DEFAULT_HASHTAGS = {"#wildfire": "wild fire", "#earthquake": "earth quake", "#br
 
 
 def token_replace(text: Column, mapping: dict[str, str]) -> Column:
-    """Word-bounded replacement: whitespace tokens looked up case-insensitively."""
+    """Replace whole words, in any case; brackets, quotes and sentence marks around a word stay."""
     lookup = _map_literal({k.lower(): v for k, v in mapping.items()})
-    tokens = F.split(text, r"\s+")
-    return F.array_join(F.transform(tokens, lambda t: F.coalesce(F.element_at(lookup, F.lower(t)), t)), " ")
+    edges = r"""^(["'(\[]*)(.*?)([.,;:!?"')\]]*)$"""
+
+    def replaced(token: Column) -> Column:
+        word = F.element_at(lookup, F.lower(F.regexp_extract(token, edges, 2)))
+        around = F.concat(F.regexp_extract(token, edges, 1), word, F.regexp_extract(token, edges, 3))
+        return F.coalesce(F.element_at(lookup, F.lower(token)), around, token)
+
+    return F.array_join(F.transform(F.split(text, r"\s+"), replaced), " ")
 
 
 def dictionary_replace(text: Column, typos=None, slang=None, acronyms=None, emoticons=None,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -85,6 +86,21 @@ def training_table(df: DataFrame, rows_each: int = 20_000) -> DataFrame:
     return cut_lineage(stored.repartition(max(1, stored.count() // rows_each)))
 
 
+#: Most levels of a column that one-hot features are made for.
+MOST_LEVELS = 1000
+
+
+def one_hot_columns(df: DataFrame, cols: Sequence[str], fit_on: DataFrame) -> dict[str, F.Column]:
+    """A 0/1 column of ``df`` for each level that a column has in ``fit_on``; nulls and other levels are 0 everywhere."""
+    found = {}
+    for c in cols:
+        levels = sorted(row[0] for row in fit_on.select(c).where(F.col(c).isNotNull()).distinct().limit(MOST_LEVELS + 1).collect())
+        if len(levels) > MOST_LEVELS:
+            raise ValueError(f"column {c} has over {MOST_LEVELS} levels; encode it by frequency or target instead")
+        found |= {f"{c}_is_{i}": F.coalesce((df[c] == level).cast("double"), F.lit(0.0)) for i, level in enumerate(levels)}
+    return found
+
+
 def standardise(df: DataFrame, features: Sequence[str], fit_on: DataFrame) -> DataFrame:
     """(x - mean) / population std with statistics from ``fit_on`` (constant columns become 0)."""
     stats = fit_on.agg(*[a for c in features for a in (F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}"))])
@@ -98,15 +114,23 @@ def positive_probability(pred_df: DataFrame, col: str = "probability") -> F.Colu
     return vector_to_array(F.col(col))[1]
 
 
-def fit_folds(train: DataFrame, make_estimator: Callable[[], Estimator], k: int, fold_col: str = "fold") -> list:
-    """One model per fold, fitted on the other folds; the fits run side by side."""
+def fit_folds(train: DataFrame, make_estimator: Callable[..., Estimator], k: int, fold_col: str = "fold",
+              by_rows: bool = False) -> list:
+    """One model per fold, fitted on the other folds; the fits run side by side.
+
+    With ``by_rows``, the estimator is made for the number of rows that it is fitted on.
+    """
+    def fit(f: int):
+        others = train.where(F.col(fold_col) != f)
+        return (make_estimator(others.count()) if by_rows else make_estimator()).fit(others)
+
     with ThreadPoolExecutor(k) as pool:
-        return list(pool.map(lambda f: make_estimator().fit(train.where(F.col(fold_col) != f)), range(k)))
+        return list(pool.map(fit, range(k)))
 
 
-def cross_validate(data: DataFrame, make_estimator: Callable[[], Estimator], k: int = 5, id_col: str = "id",
+def cross_validate(data: DataFrame, make_estimator: Callable[..., Estimator], k: int = 5, id_col: str = "id",
                    fold_col: str = "fold", score: Callable[[DataFrame], F.Column] | None = None,
-                   refit_path: str | None = None) -> tuple[DataFrame, list[float | None], float | None]:
+                   refit_path: str | None = None, by_rows: bool = False) -> tuple[DataFrame, list[float | None], float | None]:
     """Fit one model per fold; out-of-fold and fold-averaged test predictions, fold and pooled AUC.
 
     ``data`` holds ``(id, dataset, fold, target, features)``; training rows
@@ -118,7 +142,7 @@ def cross_validate(data: DataFrame, make_estimator: Callable[[], Estimator], k:
     train = data.where(F.col("dataset") == "oof")
     test = data.where(F.col("dataset") == "test")
     oof_parts, test_parts = [], []
-    for f, model in enumerate(fit_folds(train, make_estimator, k, fold_col)):
+    for f, model in enumerate(fit_folds(train, make_estimator, k, fold_col, by_rows)):
         val = model.transform(train.where(F.col(fold_col) == f))
         oof_parts.append(val.select(id_col, F.lit("oof").alias("dataset"), F.lit(f).cast("int").alias(fold_col),
                                     score(val).alias("pred"), "target"))
@@ -137,7 +161,7 @@ def cross_validate(data: DataFrame, make_estimator: Callable[[], Estimator], k:
     fold_auc = {r[fold_col]: r["auc"] for r in grouped_auc(oof, [fold_col], "pred", "target").collect()}
     pooled = grouped_auc(oof, [], "pred", "target").first()["auc"]
     if refit_path:
-        make_estimator().fit(train).write().overwrite().save(refit_path)
+        (make_estimator(train.count()) if by_rows else make_estimator()).fit(train).write().overwrite().save(refit_path)
     preds = oof.unionByName(test_pred).select(id_col, "dataset", fold_col, "pred")
     return preds, [fold_auc.get(f) for f in range(k)], pooled
 
@@ -162,6 +186,15 @@ def logistic(reg: float = 0.0, elastic: float = 0.0, max_iter: int = 100) -> Cal
                                       elasticNetParam=elastic, maxIter=max_iter)
 
 
+def logistic_by_cost(cost: float = 1.0, max_iter: int = 200) -> Callable[[int], Estimator]:
+    """L2 logistic regression that weighs the summed loss by ``cost`` against half the squared coefficients.
+
+    MLlib takes the mean loss instead, so its penalty depends on the number of rows.
+    """
+    return lambda n_rows: LogisticRegression(labelCol="target", featuresCol="features", regParam=1 / (cost * max(n_rows, 1)),
+                                             elasticNetParam=0.0, standardization=False, maxIter=max_iter)
+
+
 def linear_svc(reg: float = 0.01) -> Callable[[], Estimator]:
     return lambda: LinearSVC(labelCol="target", featuresCol="features", regParam=reg, maxIter=100)
 
@@ -236,54 +269,46 @@ def boosted_trees_oof(data: DataFrame, k: int = 5, max_rounds: int = 5000, patie
     return out.select(id_col, "dataset", "pred", F.col("best_iteration").cast("int")), bests
 
 
+def boost_by_weights(rows: DataFrame, rounds: int, depth: int, seed: int) -> list[tuple]:
+    """SAMME boosting: shallow trees with their votes, each fitted on rows that weigh more where earlier trees failed.
+
+    A row's weight follows from the trees so far, so it is worked out anew in each
+    round and nothing but the trees has to be kept between rounds.
+    """
+    votes = []
+    weighted = rows.select("features", "target", F.lit(1.0).alias("_w"))
+    for _ in range(rounds):
+        model = DecisionTreeClassifier(labelCol="target", featuresCol="features", weightCol="_w", maxDepth=depth, seed=seed,
+                                       probabilityCol="", rawPredictionCol="").fit(weighted)
+        scored = model.transform(weighted)
+        missed = F.col("prediction") != F.col("target")
+        sums = scored.agg(F.sum(F.when(missed, F.col("_w")).otherwise(0.0)), F.sum("_w")).first()
+        error = max(sums[0] / sums[1], 1e-10)
+        if error >= 0.5:  # no better than chance
+            break
+        votes.append((model, float(np.log((1 - error) / error))))
+        weighted = scored.select("features", "target", (F.col("_w") * F.when(missed, (1 - error) / error).otherwise(1.0)).alias("_w"))
+    return votes
+
+
+def vote_share(rows: DataFrame, votes: Sequence[tuple], *keep: str) -> DataFrame:
+    """``keep`` and ``pred``, the probability of class 1 from the weighted votes of the trees (1/2 without trees)."""
+    total, strength = F.lit(0.0), sum(vote for _, vote in votes) or 1.0
+    for i, (model, vote) in enumerate(votes):
+        rows = model.copy({model.predictionCol: f"_vote_{i}"}).transform(rows)
+        total = total + F.lit(vote / strength) * (2 * F.col(f"_vote_{i}") - 1)
+    return rows.select(*keep, (1 / (1 + F.exp(-2 * total))).alias("pred"))
+
+
 def adaboost_oof(data: DataFrame, k: int = 5, rounds: int = 20, depth: int = 1, seed: int = 42,
                  id_col: str = "id", fold_col: str = "fold") -> DataFrame:
-    """SAMME boosting of shallow trees with row weights; probability from the normalised vote margin."""
-    data = data.cache()
-    train = data.where(F.col("dataset") == "oof")
-    test = data.where(F.col("dataset") == "test")
-    parts = []
-    test_parts = []
-    for f in range(k):
-        tr = train.where(F.col(fold_col) != f).withColumn("_w", F.lit(1.0))
-        alphas, models = [], []
-        for _ in range(rounds):
-            m = DecisionTreeClassifier(labelCol="target", featuresCol="features", maxDepth=depth, seed=seed,
-                                       weightCol="_w").fit(tr)
-            p = m.transform(tr)
-            stats = p.agg((F.sum(F.when(F.col("prediction") != F.col("target"), F.col("_w")).otherwise(0.0))
-                           / F.sum("_w")).alias("e")).first()
-            err = min(max(stats["e"], 1e-10), 1 - 1e-10)
-            if err >= 0.5:
-                break
-            alpha = float(np.log((1 - err) / err))
-            alphas.append(alpha)
-            models.append(m)
-            tr = p.select(*[c for c in tr.columns if c != "_w"],
-                          (F.col("_w") * F.when(F.col("prediction") != F.col("target"), float(np.exp(alpha)))
-                           .otherwise(1.0)).alias("_w")).cache()
-        def vote(df):
-            total = F.lit(0.0)
-            cur = df
-            for i, (m, a) in enumerate(zip(models, alphas)):
-                cur = m.setPredictionCol(f"_p{i}").setProbabilityCol(f"_pb{i}").setRawPredictionCol(f"_r{i}") \
-                    .transform(cur)
-                total = total + F.lit(a) * (F.col(f"_p{i}") * 2 - 1)
-            norm = float(sum(alphas)) or 1.0
-            return cur, F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * total / norm))
-        va = train.where(F.col(fold_col) == f)
-        vcur, vp = vote(va)
-        parts.append(vcur.select(id_col, F.lit("oof").alias("dataset"), vp.alias("pred")))
-        tcur, tp = vote(test)
-        test_parts.append(tcur.select(id_col, tp.alias("pred")))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    tests = test_parts[0]
-    for p in test_parts[1:]:
-        tests = tests.unionByName(p)
-    return oof.unionByName(tests.groupBy(id_col).agg(F.avg("pred").alias("pred"))
-                           .select(id_col, F.lit("test").alias("dataset"), "pred"))
+    """Out-of-fold and fold-averaged test predictions of SAMME boosting; the folds are boosted side by side."""
+    train, test = data.where(F.col("dataset") == "oof"), data.where(F.col("dataset") == "test")
+    with ThreadPoolExecutor(k) as pool:
+        folds = list(pool.map(lambda f: boost_by_weights(train.where(F.col(fold_col) != f), rounds, depth, seed), range(k)))
+    own = [vote_share(train.where(F.col(fold_col) == f), votes, id_col, "dataset") for f, votes in enumerate(folds)]
+    tests = reduce(DataFrame.unionByName, [vote_share(test, votes, id_col, "dataset") for votes in folds])
+    return reduce(DataFrame.unionByName, [*own, tests.groupBy(id_col, "dataset").agg(F.avg("pred").alias("pred"))])
 
 
 def bootstrap_member(df: DataFrame, member: int, kind: str, seed: int, id_col: str = "id") -> DataFrame:

@@ -25,6 +25,12 @@ def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.oof_encode(train, test, HIGH_CARD_NOMS, enc.smoothed_mean(20.0), "te")
 
 
+def target_encode_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed (s = 20) target mean, by the other folds for training rows and by all of them for test rows."""
+    train, test = _train_folds(spark, data_dir)
+    return enc.target_encode_refit(train, test, HIGH_CARD_NOMS)
+
+
 def target_encode_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold target mean blended with the prior by a sigmoid of the count."""
     train, test = _train_folds(spark, data_dir)
@@ -95,6 +101,11 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.ordinal_encode(train, test)
 
 
+def sum_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = train_test(spark, data_dir)
+    return enc.sum_contrast(train, test, [f"nom_{i}" for i in range(5)])
+
+
 # ----------------------------------------------------------------------------- SQL checks
 
 _TRAIN_LONG = " UNION ALL ".join(
@@ -268,3 +279,34 @@ SELECT id, col AS "column", code,
        list_transform(range(w - 1, -1, -1), lambda i: CAST((code >> i) & 1 AS INTEGER)) AS bits
 FROM coded
 """
+
+TARGET_ENCODE_REFIT_SQL = f"""
+WITH tr AS ({_TRAIN_LONG}), te AS ({_TEST_LONG}),
+mu AS (SELECT f.fold, (SELECT AVG(CAST(target AS DOUBLE)) FROM tab_train WHERE id % 5 <> f.fold) AS mu
+       FROM (SELECT DISTINCT fold FROM tr) f),
+m AS (SELECT f.fold, tr.col, tr.val, COUNT(*) AS n, SUM(y) AS s
+      FROM tr JOIN mu f ON tr.fold <> f.fold WHERE val IS NOT NULL GROUP BY f.fold, tr.col, tr.val),
+a AS (SELECT col, val, COUNT(*) AS n, SUM(y) AS s FROM tr WHERE val IS NOT NULL GROUP BY col, val),
+p AS (SELECT AVG(CAST(target AS DOUBLE)) AS mu FROM tab_train)
+SELECT tr.id, tr.col AS "column", COALESCE((m.s + 20 * mu.mu) / (m.n + 20), mu.mu) AS te
+FROM tr JOIN mu ON mu.fold = tr.fold LEFT JOIN m ON m.fold = tr.fold AND m.col = tr.col AND m.val = tr.val
+UNION ALL
+SELECT te.id, te.col, COALESCE((a.s + 20 * p.mu) / (a.n + 20), p.mu)
+FROM te CROSS JOIN p LEFT JOIN a ON a.col = te.col AND a.val = te.val
+"""
+
+_LOW_LONG = " UNION ALL ".join(f"SELECT id, {source} AS source, 'nom_{i}' AS col, nom_{i} AS val FROM {table}"
+                               for i in range(5) for source, table in enumerate(("tab_train", "tab_test")))
+
+SUM_CONTRAST_SQL = f"""
+WITH l AS ({_LOW_LONG}),
+c AS (SELECT col, val, COUNT(*) AS n FROM l WHERE source = 0 AND val IS NOT NULL GROUP BY col, val),
+u AS (SELECT col, val AS usual FROM c QUALIFY ROW_NUMBER() OVER (PARTITION BY col ORDER BY n DESC, CAST(val AS BLOB)) = 1),
+f AS (SELECT l.id, l.source, l.col, COALESCE(l.val, u.usual) AS val FROM l JOIN u ON u.col = l.col),
+v AS (SELECT col, val, ROW_NUMBER() OVER (PARTITION BY col ORDER BY MIN(id)) AS place, COUNT(*) OVER (PARTITION BY col) AS k
+      FROM f WHERE source = 0 GROUP BY col, val),
+k AS (SELECT DISTINCT col, k FROM v)
+SELECT f.id, f.col AS "column",
+       list_transform(range(1, k.k), lambda i: CASE WHEN v.place = k.k THEN -1 WHEN v.place = i THEN 1 ELSE 0 END) AS contrast
+FROM f JOIN k ON k.col = f.col LEFT JOIN v ON v.col = f.col AND v.val = f.val
+"""

@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,12 @@ from foldwise.functions.hashing import seeded_hash, unit_uniform
 from foldwise.functions.quantiles import column_quantiles
 from foldwise.operators import bayes, selection
 from foldwise.operators import training as tr
+from foldwise.operators.boosting import auc_by_round, leaf_values
 from foldwise.operators.encoders import mod_folds
 from foldwise.operators.numeric import impute
 from foldwise.operators.text import letter_tokens
 from foldwise.plans.common import scored_oof, train_test
-from foldwise.session import run_dir
+from foldwise.session import path_exists, run_dir, stable_dir
 from foldwise.sources.tables import NUM_COLS, read_table
 
 
@@ -37,7 +37,7 @@ def feature_data(spark: SparkSession, data_dir: str, k: int = 5):
     train, test = train_test(spark, data_dir)
     table, feats = tr.tabular_features(train, test)
     table = mod_folds(table, k)
-    return tr.assemble(table, feats).cache(), feats
+    return tr.training_table(tr.assemble(table, feats)), feats
 
 
 def _as_frame(preds: DataFrame) -> DataFrame:
@@ -75,20 +75,23 @@ def tree_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge, lasso, elastic-net, Huber, logistic (C = 1) and linear SVC on standardised and one-hot features."""
+def linear_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Both tables with standardised numeric and one-hot nominal features, and the features' names."""
     train, test = train_test(spark, data_dir)
     table, feats = tr.tabular_features(train, test)
     nominal = [f"nom_{i}" for i in range(5)]
     both = train.select("id", *nominal).unionByName(test.select("id", *nominal))
-    levels = [(c, r[c]) for c in nominal for r in train.select(c).distinct().collect() if r[c] is not None]
-    onehot = both.select("id", *[F.when(F.col(c) == v, 1.0).otherwise(0.0).alias(f"onehot_{i}")
-                                 for i, (c, v) in enumerate(levels)])
+    levels = tr.one_hot_columns(both, nominal, train)
     numeric = [f for f in feats if not f.endswith("_freq")]
-    std = tr.standardise(table, numeric, table.where(F.col("dataset") == "oof"))
-    data = mod_folds(std.join(onehot, "id"), 5)
-    cols = numeric + [f"onehot_{i}" for i in range(len(levels))]
-    data = tr.assemble(data, cols).cache()
+    scaled = tr.standardise(table, numeric, table.where(F.col("dataset") == "oof"))
+    names = [*numeric, *levels]
+    data = mod_folds(scaled.join(both.select("id", *[value.alias(name) for name, value in levels.items()]), "id"), 5)
+    return tr.training_table(tr.assemble(data, names).select("id", "dataset", "fold", "target", "features")), names
+
+
+def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge, lasso, elastic-net, Huber, logistic (C = 1) and linear SVC on standardised and one-hot features."""
+    data, _ = linear_features(spark, data_dir)
     n = data.where(F.col("dataset") == "oof").count()
     learners = {
         "ridge": (lambda: LinearRegression(labelCol="target", featuresCol="features", regParam=1.0 / n,
@@ -99,14 +102,14 @@ def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 elasticNetParam=0.5, standardization=False), "prediction"),
         "huber": (lambda: LinearRegression(labelCol="target", featuresCol="features", loss="huber",
                                            regParam=0.0, standardization=False), "prediction"),
-        "logistic": (tr.logistic(reg=1.0 / n), "probability"),
+        "logistic": (tr.logistic_by_cost(1.0), "probability"),
         "svc": (tr.linear_svc(0.01), "margin"),
     }
     scorers = {"prediction": lambda d: F.col("prediction"), "probability": tr.positive_probability,
                "margin": tr.margin}
     parts = []
     for name, (make, kind) in learners.items():
-        preds, _, _ = tr.cross_validate(data, make, score=scorers[kind])
+        preds, _, _ = tr.cross_validate(data, make, score=scorers[kind], by_rows=name == "logistic")
         parts.append(preds.select(F.lit(name).alias("model"), "id", "dataset", F.col("pred").alias("score")))
     out = parts[0]
     for p in parts[1:]:
@@ -141,11 +144,9 @@ def discriminant_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = train_test(spark, data_dir)
-    table, feats = tr.tabular_features(train, test)
-    std = tr.standardise(table, feats, table.where(F.col("dataset") == "oof"))
-    data = tr.assemble(mod_folds(std, 5), feats)
-    preds, _, _ = tr.cross_validate(data, tr.mlp(len(feats), (64, 64), seed=42, max_iter=100))
+    """Two hidden layers of 64 units on standardised numeric and one-hot nominal features."""
+    data, names = linear_features(spark, data_dir)
+    preds, _, _ = tr.cross_validate(data, tr.mlp(len(names), (64, 64), seed=42, max_iter=100))
     return preds.select("id", "dataset", "pred")
 
 
@@ -182,7 +183,7 @@ def per_feature_models(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
     """One small out-of-fold model per (value, value count) pair of each numeric column.
 
     Each member is a smoothed target rate over cells (quantile bin of the
-    value, number of its occurrences in both tables, 20 standing for more), fitted on the
+    value, number of its occurrences in both tables, to within a tenth), fitted on the
     other folds for training rows and averaged over the fold maps for test
     rows; members are combined by mean and by summed logits.
     """
@@ -199,7 +200,7 @@ def per_feature_models(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
     cells = cells.select("id", *[
         F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.concat_ws(
             ":", _count_below(lit_edges[c], F.col(c)).cast("string"),
-            F.least(F.col(f"_n_{c}"), F.lit(20)).cast("string"))).alias(c) for c in NUM_COLS])
+            F.floor(8 * F.log2(f"_n_{c}")).cast("string"))).alias(c) for c in NUM_COLS])
     labels = train.select("id", "target")
     tr_cells = mod_folds(cells.join(labels, "id"), 5)
     te_cells = cells.join(test.select("id"), "id")
@@ -581,40 +582,34 @@ def single_feature_screen(spark: SparkSession, data_dir: str, k: int = 15) -> Da
                                  "feature string, cv_auc double, rank int, selected boolean")
 
 
-def _pair_r(a: str, b: str):
-    """Pearson correlation over the rows where both columns have a value."""
-    x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-    return F.try_divide(F.covar_pop(x, y), F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0)))
-
-
 def interaction_search(spark: SparkSession, data_dir: str, cutoff: float = 0.5, max_r: float = 0.9) -> DataFrame:
-    """Products, ratios, sums and differences of numeric pairs, kept when predictive and not redundant."""
+    """Products, ratios, sums and differences of numeric pairs, kept when predictive and not redundant.
+
+    Candidates are decided in order. One is kept if it varies, its out-of-fold AUC
+    exceeds ``cutoff`` and no plain column or kept candidate correlates with it by
+    ``max_r`` or more. Rows where a divisor is exactly zero count as missing.
+    """
     train = mod_folds(read_table(spark, data_dir, "tab_train"), 5)
-    cands = {}
-    for i, a in enumerate(NUM_COLS):
-        for b in NUM_COLS[i + 1:]:
-            cands[f"{a}*{b}"] = F.col(a) * F.col(b)
-            cands[f"{a}/{b}"] = F.col(a) / (F.col(b) + 1e-5)
-            cands[f"{b}/{a}"] = F.col(b) / (F.col(a) + 1e-5)
-            cands[f"{a}-{b}"] = F.col(a) - F.col(b)
-            cands[f"{a}+{b}"] = F.col(a) + F.col(b)
-    names = list(cands)
-    safe = {n: f"c{i}" for i, n in enumerate(names)}
-    wide = train.select("id", "target", "fold", *NUM_COLS, *[e.alias(safe[n]) for n, e in cands.items()]).cache()
-    aucs = {r["feature"]: r["cv_auc"] for r in selection.single_feature_auc(wide, list(safe.values())).collect()}
-    var = wide.agg(*[F.var_pop(safe[n]).alias(safe[n]) for n in names]).first()
-    r_orig = wide.agg(*[_pair_r(safe[n], o).alias(f"{safe[n]}__{o}") for n in names for o in NUM_COLS]).first()
-    kept, rows = [], []
-    for n in names:
-        s = safe[n]
-        mo = max([abs(r_orig[f"{s}__{o}"]) for o in NUM_COLS if r_orig[f"{s}__{o}"] is not None] or [0.0])
-        ok = (var[s] or 0) > 0 and aucs[s] > cutoff and mo < max_r
-        if ok and kept:
-            rk = wide.agg(*[_pair_r(s, safe[k2]).alias(safe[k2]) for k2 in kept]).first()
-            ok = all(rk[safe[k2]] is None or abs(rk[safe[k2]]) < max_r for k2 in kept)
-        if ok:
-            kept.append(n)
-        rows.append((n, ok, float(aucs[s]), float(mo)))
+    found = {}
+    for i, first in enumerate(NUM_COLS):
+        for second in NUM_COLS[i + 1:]:
+            a, b = F.col(first), F.col(second)
+            found |= {f"{first}*{second}": a * b, f"{first}/{second}": F.try_divide(a, b + 1e-5),
+                      f"{second}/{first}": F.try_divide(b, a + 1e-5), f"{first}-{second}": a - b, f"{first}+{second}": a + b}
+    wide = train.select("id", "target", "fold", *NUM_COLS, *[value.alias(f"c{i}") for i, value in enumerate(found.values())])
+    columns = [f"c{i}" for i in range(len(found))]
+    aucs = {row["feature"]: row["cv_auc"] for row in selection.single_feature_auc(wide, columns).collect()}
+    r = np.abs(selection.correlations(wide, [*NUM_COLS, *columns]))
+    varies = ~np.isnan(np.diag(r))
+    r = np.nan_to_num(r)
+    plain = len(NUM_COLS)
+    rivals, rows = list(range(plain)), []
+    for i, name in enumerate(found):
+        auc = float(aucs.get(f"c{i}", 0.5))
+        kept = bool(varies[plain + i] and auc > cutoff and r[plain + i, rivals].max() < max_r)
+        if kept:
+            rivals.append(plain + i)
+        rows.append((name, kept, auc, float(r[plain + i, :plain].max())))
     return spark.createDataFrame(rows, "name string, kept boolean, cv_auc double, max_abs_r double")
 
 
@@ -695,58 +690,76 @@ def adversarial_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, cv_auc double")
 
 
-#: Trials of a search that run side by side.
-TRIALS_AT_ONCE = 8
+#: Fits of a search that run side by side.
+FITS_AT_ONCE = 8
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 100, budget_s: float = 3600.0,
                           seed: int = 42) -> DataFrame:
-    """Seeded random search over boosted-tree settings with median pruning; trials persist and resume."""
-    from foldwise.session import stable_dir, path_exists
+    """Seeded random search over boosted-tree settings with median pruning; trials persist and resume.
+
+    Trials that differ only in their number of rounds share a model: it is fitted for
+    the longest of them, and each trial takes the score after its own last round.
+    ``seconds`` runs until a trial was decided, shared fits included.
+    """
     data, _ = feature_data(spark, data_dir)
-    train = data.where(F.col("dataset") == "oof").cache()
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]  # trials of other data don't count
-    store = stable_dir(spark, "hyperparameter_search", source, f"seed={seed}")
-    done = {}
-    if path_exists(spark, store):
-        for r in spark.read.parquet(store).collect():
-            done[r["trial"]] = r
+    train = data.where(F.col("dataset") == "oof").select("fold", "target", "features")
     rng = np.random.default_rng(seed)
     settings = [{"maxIter": int(rng.integers(5, 40)), "maxDepth": int(rng.integers(2, 6)),
-                 "stepSize": float(rng.uniform(0.03, 0.3)), "subsamplingRate": float(rng.uniform(0.6, 1.0))}
-                for _ in range(n_trials)]
+                 "stepSize": float(rng.choice([0.05, 0.1, 0.2, 0.3]))} for _ in range(n_trials)]
+    # trials of other data or settings don't count
+    source = hashlib.sha1(json.dumps([data_dir.rstrip("/"), settings]).encode()).hexdigest()[:12]
+    store, models = stable_dir(spark, "hyperparameter_search", source, f"seed={seed}"), run_dir(spark, "hyperparameter_search")
+    done = {r["trial"]: r for r in spark.read.parquet(store).collect()} if path_exists(spark, store) else {}
     start = time.time()
-    fold_hist: dict[int, list[float]] = {f: [r["fold_scores"][f] for r in done.values()
-                                             if r["state"] == "COMPLETE" and r["fold_scores"]] for f in range(5)}
-    scorer = BinaryClassificationEvaluator(labelCol="target", numBins=0)  # exact area under the curve
-
-    def run_trial(t: int) -> tuple:
-        """Folds until one scores below the median of the trials completed before this wave."""
-        t0, scores, state = time.time(), [], "COMPLETE"
-        try:
-            for f in range(5):
-                m = GBTClassifier(labelCol="target", featuresCol="features", seed=seed, **settings[t]).fit(
-                    train.where(F.col("fold") != f))
-                scores.append(float(scorer.evaluate(m.transform(train.where(F.col("fold") == f)))))
-                if fold_hist[f] and scores[-1] < float(np.median(fold_hist[f])):
-                    state = "PRUNED"
-                    break
-        except IllegalArgumentException:  # a setting that can't be fitted; any other error ends the search
-            state = "FAIL"
-        return (t, json.dumps(settings[t], sort_keys=True), state, float(np.mean(scores)) if state == "COMPLETE" else None,
-                scores, time.time() - t0)
-
-    waiting = [t for t in range(n_trials) if t not in done]
-    with ThreadPoolExecutor(TRIALS_AT_ONCE) as pool:
-        for at in range(0, len(waiting), TRIALS_AT_ONCE):
+    completed = [r["fold_scores"] for r in done.values() if r["state"] == "COMPLETE"]
+
+    def run_together(trials: list[int]) -> list[tuple]:
+        """Fold by fold, until every trial scores below the median of the trials completed before this wave."""
+        began, alive, rows, scores = time.time(), trials, [], {t: [] for t in trials}
+
+        def decide(t: int, state: str) -> None:
+            rows.append((t, json.dumps(settings[t], sort_keys=True), state,
+                         float(np.mean(scores[t])) if state == "COMPLETE" else None, scores[t], time.time() - began))
+
+        for f in range(5):
+            longest = max((settings[t] for t in alive), key=lambda setting: setting["maxIter"])
+            try:
+                model = GBTClassifier(labelCol="target", featuresCol="features", leafCol="leaves", subsamplingRate=0.8, seed=seed,
+                                      **longest).fit(train.where(F.col("fold") != f))
+            except IllegalArgumentException:  # a setting that can't be fitted; any other error ends the search
+                for t in alive:
+                    decide(t, "FAIL")
+                return rows
+            leaves = leaf_values(spark, model, f"{models}/trial-{alive[0]}-fold-{f}")
+            curve = auc_by_round(model.transform(train.where(F.col("fold") == f)), "leaves", leaves, "fold")
+            after = {row["round"]: row["auc"] for row in curve.collect()}
+            for t in alive:
+                auc = after.get(settings[t]["maxIter"])
+                scores[t].append(0.5 if auc is None else float(auc))  # a fold with one class ranks nothing
+            pruned = [t for t in alive if completed and scores[t][f] < np.median([past[f] for past in completed])]
+            for t in pruned:
+                decide(t, "PRUNED")
+            alive = [t for t in alive if t not in pruned]
+            if not alive:
+                return rows
+        for t in alive:
+            decide(t, "COMPLETE")
+        return rows
+
+    together: dict[tuple, list[int]] = {}
+    for t in range(n_trials):
+        if t not in done:
+            together.setdefault((settings[t]["maxDepth"], settings[t]["stepSize"]), []).append(t)
+    waiting = list(together.values())
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        for at in range(0, len(waiting), FITS_AT_ONCE):
             if time.time() - start > budget_s:
                 break
-            wave = list(pool.map(run_trial, waiting[at:at + TRIALS_AT_ONCE]))
-            for _, _, state, _, scores, _ in wave:
-                for f, s in enumerate(scores if state == "COMPLETE" else []):
-                    fold_hist[f].append(s)
+            wave = [row for rows in pool.map(run_together, waiting[at:at + FITS_AT_ONCE]) for row in rows]
             spark.createDataFrame(wave, "trial int, params string, state string, cv_score double, "
                                         "fold_scores array<double>, seconds double").write.mode("append").parquet(store)
+            completed += [row[4] for row in wave if row[2] == "COMPLETE"]
     trials = spark.read.parquet(store).dropDuplicates(["trial"])
     best = trials.where(F.col("state") == "COMPLETE").agg(
         F.max_by("trial", F.struct("cv_score", (-F.col("trial")).alias("_t"))).alias("_b")).first()["_b"]

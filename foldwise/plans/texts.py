@@ -104,6 +104,11 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vz.build_vocabulary(_posts(spark, data_dir), max_features=20000)
 
 
+def embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector of each vocabulary number, as the first layer of a text model takes it."""
+    return vz.embedding_table(build_vocabulary(spark, data_dir), word_vectors(spark, data_dir))
+
+
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir)
     return vz.encode_sequences(posts, vz.build_vocabulary(posts, max_features=20000), maxlen=40)
@@ -154,8 +159,9 @@ def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip-gram word vectors (100 dims, window 5, min count 5) trained with MLlib on the comments."""
     comments = read_table(spark, data_dir, "user_comments").where(F.col("comment_text").isNotNull())
     sentences = comments.select(tx.letter_tokens(F.col("comment_text")).alias("tokens"))
-    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, seed=42, inputCol="tokens",
-                     outputCol="_v", maxIter=1).fit(sentences)
+    # partitions learn apart and add up their changes, so more of them go with as many cores
+    model = Word2Vec(vectorSize=100, windowSize=5, minCount=5, seed=42, inputCol="tokens", outputCol="_v", maxIter=1,
+                     numPartitions=spark.sparkContext.defaultParallelism).fit(sentences)
     counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
     from pyspark.ml.functions import vector_to_array

@@ -24,6 +24,8 @@ CASES = [
     ("cross_features", plans.CROSS_FEATURES_SQL, ["id", "pair"]),
     ("group_aggregate_encode", plans.GROUP_AGGREGATE_ENCODE_SQL, ["id", "key_column"]),
     ("binary_encode", plans.BINARY_ENCODE_SQL, ["id", "column"]),
+    ("target_encode_refit", plans.TARGET_ENCODE_REFIT_SQL, ["id", "column"]),
+    ("sum_contrast", plans.SUM_CONTRAST_SQL, ["id", "column"]),
 ]
 
 
@@ -83,3 +85,21 @@ def test_feature_hashing_laws(spark, sf0001):
         total = sum(abs(v) for v in r["vec"])
         assert len(r["vec"]) == 64
         assert total <= r["nn"] and (r["nn"] - total) % 2 == 0
+
+
+def test_refit_map_and_priors_of_the_other_folds(spark):
+    train = spark.createDataFrame([(1, "a", 1, 0), (2, "a", 0, 1), (3, "b", 1, 1)], "id long, c string, target long, fold int")
+    test = spark.createDataFrame([(10, "a"), (11, "c"), (12, None)], "id long, c string")
+    out = {r["id"]: r["te"] for r in enc.target_encode_refit(train, test, ["c"], s=2.0).collect()}
+    assert out == pytest.approx({1: 1 / 3, 2: 1, 3: 1, 10: 7 / 12, 11: 2 / 3, 12: 2 / 3})
+    one_fold = enc.target_encode_refit(train.where("fold = 0"), test, ["c"]).where("id = 1").first()
+    assert one_fold["te"] is None
+
+
+def test_sum_contrast_of_few_levels_nulls_and_unknown_values(spark):
+    schema = "id long, c string, single string, empty string"
+    train = spark.createDataFrame([(1, "a", "x", None), (2, "b", "x", None), (3, "c", None, None), (4, "a", "x", None)], schema)
+    test = spark.createDataFrame([(5, "d", "y", "z"), (6, None, None, None)], schema)
+    out = {(r["id"], r["column"]): r["contrast"] for r in enc.sum_contrast(train, test, ["c", "single", "empty"]).collect()}
+    assert [out[i, "c"] for i in range(1, 7)] == [[1, 0], [0, 1], [-1, -1], [1, 0], [0, 0], [1, 0]]
+    assert all(out[i, c] == [] for i in range(1, 7) for c in ("single", "empty"))
