@@ -2,10 +2,11 @@
 
 Every match of a validated format (mail address, network address, payment card,
 phone number) is kept. Looser patterns then propose further spans in the rest of
-the text. Gradient-boosted trees learn from a sample of the corpus how validated
-spans look once their deciding marks are left out, and score the proposals. The
-least score accepted is calibrated on a held-out half of the sample.
-All work on texts is done by SQL functions, row by row and without a shuffle.
+the text. For many of these the text itself holds evidence: check digits of bank
+accounts, a spelled-out "(at)", the word "phone" in front. Such spans are kept or
+dropped by it, and teach gradient-boosted trees to judge the spans without evidence.
+The least score accepted is calibrated for each kind on documents kept apart.
+Texts are read once, by SQL functions, row by row and without a shuffle.
 """
 
 from __future__ import annotations
@@ -116,12 +117,37 @@ def features(span: Column) -> list[Column]:
         before.rlike(CONTEXT))]
 
 
+def account_checks(value: Column) -> Column:
+    """Whether a bank account number passes its check digits: the remainder by 97 is 1 (letters count from A = 10)."""
+    compact = F.replace(value, F.lit(" "), F.lit(""))
+    moved = F.concat(F.substring(compact, F.lit(5), F.length(compact)), F.left(compact, F.lit(4)))
+
+    def add(rest: Column, sign: Column) -> Column:
+        code = F.ascii(sign)
+        return F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), add) == 1
+
+
+def evidence(kind: str, span: Column) -> Column:
+    """1 where the text shows that a loose candidate is personal data, 0 where it shows the opposite, null where neither."""
+    value, before = span["value"], span["before"]
+    if kind == "account_like":
+        return account_checks(value).cast("int")
+    if kind == "email_like":  # "look at example.org" is prose
+        spelled_out = value.rlike(r"[(\[]at[)\]]|\x20at\x20.*(?:\x20dot\x20|[(\[]dot)")
+        return F.when(spelled_out, 1).when(value.rlike(r"\x20at\x20") & ~before.rlike(CONTEXT), 0)
+    digits, grouped = F.regexp_count(value, F.lit("[0-9]")), value.rlike(r"[0-9)][\x20().-]+[0-9]")
+    part_of_more = before.rlike("[A-Za-z0-9_=#/.-]$") | value.rlike("^(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]")
+    return F.when(part_of_more, 0).when(before.rlike(CONTEXT) & digits.between(9, 16), 1).when(~grouped, 0)
+
+
 class SpanModel(NamedTuple):
-    """Boosted trees and the least score accepted. A tree is a leaf's value or (feature, cut, below, above)."""
+    """Boosted trees and the least score accepted of each loose kind. A tree is a leaf's value or (feature, cut, below, above)."""
 
     trees: list
     weights: list[float]
-    threshold: float
+    thresholds: dict[str, float]
 
     def score(self, f: Column) -> Column:
         """Score of an array of features."""
@@ -145,61 +171,88 @@ def _read_tree(lines: list[str]):
     return int(number), float(cut), below, _read_tree(lines)
 
 
-def fit_span_model(docs: DataFrame, most_docs: int = 20_000, precision: float = 0.98, trees: int = 10) -> SpanModel | None:
-    """Learn to accept spans from a sample of about ``most_docs`` documents.
+def propose_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans`` of each row: validated ones and loose candidates, with ``label`` and features ``f``.
 
-    Validated spans are the positive examples, loose candidates elsewhere the
-    negative ones. The threshold is the least score at which ``precision`` of the
-    held-out examples above it are positive. None without examples of both classes.
+    The label of a validated span is 1, that of a candidate follows from its evidence.
     """
-    share = min(1.0, most_docs / max(1, docs.count()))
-    sample = texts(docs).where(F.abs(F.xxhash64("doc_id", F.lit("sample")) / 2.0**63) <= share)
-
-    def examples(label: int, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(F.lit(label).alias("label"), F.array(*features(s)).alias("f")))
-
-    spans = [examples(1, found) for found in base_spans(F.col("text")).values()]
-    spans += [examples(0, located(F.col("rest"), kind)) for kind in LOOSE]
-    sample = sample.select("text", masked(F.col("text")).alias("rest")).select(F.explode(F.concat(*spans)).alias("x"))
-    sample = stored(sample.select("x.label", "x.f", (F.rand(7) < 0.5).alias("held_out")), "span-examples")
-    seen = {(row["label"], row["held_out"]) for row in sample.select("label", "held_out").distinct().collect()}
-    if len(seen) < 4:
-        return None
-    learn = sample.where("not held_out").select("label", array_to_vector("f").alias("features"))
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7, stepSize=0.3).fit(learn)
-    fitted = SpanModel([_read_tree(tree.toDebugString.splitlines()[1:]) for tree in model.trees],
-                       list(model.treeWeights), float("inf"))
-    scores = (sample.where("held_out").groupBy(fitted.score(F.col("f")).alias("score"))
-              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("score")).limit(10_000).collect())
-    threshold, good, n = fitted.threshold, 0, 0
-    for row in scores:
-        good, n = good + row["good"], n + row["n"]
+    def named(kind: str, spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"),
+            (evidence(kind, s) if kind in LOOSE else F.lit(1)).cast("int").alias("label"), F.array(*features(s)).alias("f")))
+
+    base = F.concat(*(named(kind, found) for kind, found in base_spans(F.col("text")).items()))
+    rest = F.when(F.size("spans") > 0, masked(F.col("text"))).otherwise(F.col("text"))
+    loose = F.concat(*(named(kind, located(F.col("rest"), kind)) for kind in LOOSE))
+    return texts(docs).withColumn("spans", base).withColumn("rest", rest).select("doc_id", F.concat("spans", loose).alias("spans"))
+
+
+#: The loose kind that a validated span is an example of.
+EXAMPLE_OF = {"email": "email_like", "card": "number_like", "phone": "number_like"} | {kind: kind for kind in LOOSE}
+
+
+def learn_spans(proposed: DataFrame, most_patterns: int = 20_000, precision: float = 0.9, trees: int = 10) -> SpanModel:
+    """Learn from all proposed spans with a label how to judge those without one.
+
+    Equal features are counted first; at most ``most_patterns`` different ones, drawn
+    by hash and weighted by their counts, are fitted. For each kind the threshold is
+    the least score at which ``precision`` of the labelled spans above it, in the half
+    of the documents kept apart, are personal data. Where a kind has none of these, or
+    all labels agree, only evidence decides.
+    """
+    kinds = F.create_map(*[F.lit(x) for kind, like in EXAMPLE_OF.items() for x in (KINDS.index(kind), like)])
+    spans = proposed.select((F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("apart"), F.explode("spans").alias("s"))
+    seen = stored(spans.select("apart", F.try_element_at(kinds, "s.rank").alias("kind"), "s.label", "s.f")
+                  .where("kind is not null and label is not null").groupBy("apart", "kind", "label", "f").agg(F.count("*").alias("n")),
+                  "span-examples")
+    examples = seen.where("not apart").orderBy(F.xxhash64("f", "kind", "label")).limit(most_patterns)
+    if examples.select("label").distinct().count() < 2:
+        return SpanModel([], [], {})
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7, stepSize=0.3, weightCol="n").fit(
+        examples.select("label", "n", array_to_vector("f").alias("features")))
+    fitted = SpanModel([_read_tree(tree.toDebugString.splitlines()[1:]) for tree in model.trees], list(model.treeWeights), {})
+    steps = (seen.where("apart").groupBy("kind", F.floor(fitted.score(F.col("f")) * 1000).alias("step"))
+             .agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).orderBy(F.desc("step")).collect())
+    sums = dict.fromkeys(LOOSE, (0, 0))
+    for row in steps:  # a score has a few thousand steps at most
+        good, n = sums[row["kind"]]
+        sums[row["kind"]] = good, n = good + row["good"], n + row["n"]
         if good >= precision * n:
-            threshold = row["score"]
-    return fitted._replace(threshold=threshold)
+            fitted.thresholds[row["kind"]] = row["step"] / 1000
+    return fitted
+
+
+def choose_spans(proposed: DataFrame, model: SpanModel | None) -> DataFrame:
+    """The proposed spans that are kept; without a ``model`` the validated ones alone."""
+    def kept(s: Column) -> Column:
+        if model is None:
+            return s["rank"] < len(BASE)
+        likely = F.lit(False)
+        for kind, threshold in model.thresholds.items():
+            likely |= (s["rank"] == KINDS.index(kind)) & (let(s["f"], model.score) >= threshold)
+        return F.coalesce(s["label"] == 1, likely)
+
+    names = F.array(*map(F.lit, KINDS))
+    return proposed.select("doc_id", F.transform(F.sort_array(F.filter("spans", kept)), lambda s: F.struct(
+        names[s["rank"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
+
+
+def fit_span_model(docs: DataFrame) -> SpanModel:
+    """A model of personal data learned from the spans in ``docs``."""
+    return learn_spans(stored(propose_spans(docs), "proposed-spans"))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     """``doc_id`` and ``spans`` (start, end in code points, kind) of each row, by start, then by kind.
 
-    Validated formats are always reported; with a ``model`` further candidates
-    that it accepts follow. Repeated rows and null ids stay; a null or empty text
-    has no spans.
+    Validated formats are always reported; with a ``model``, further candidates that
+    evidence or the model speaks for follow. Repeated rows and null ids stay; a null or
+    empty text has no spans.
     """
-    def named(kind: str, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end")))
+    return choose_spans(propose_spans(docs), model)
 
-    base = F.concat(*(named(kind, found) for kind, found in base_spans(F.col("text")).items()))
-    found = texts(docs).withColumn("spans", base)
-    if model and model.threshold < float("inf"):
-        rest = F.when(F.size("spans") > 0, masked(F.col("text"))).otherwise(F.col("text"))
-
-        def accepted(span: Column) -> Column:
-            return let(F.array(*features(span)), model.score) >= model.threshold
-
-        more = F.concat(*(named(kind, F.filter(located(F.col("rest"), kind), accepted)) for kind in LOOSE))
-        found = found.withColumn("rest", rest).withColumn("spans", F.concat("spans", more))
-    kinds = F.array(*map(F.lit, KINDS))
-    return found.select("doc_id", F.transform(F.sort_array("spans"), lambda s: F.struct(
-        kinds[s["rank"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
+
+def learn_and_find(docs: DataFrame) -> DataFrame:
+    """What ``find_personal_data`` gives with a model of the same documents, whose texts are read once for both."""
+    proposed = stored(propose_spans(docs), "proposed-spans")
+    return choose_spans(proposed, learn_spans(proposed))

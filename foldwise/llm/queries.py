@@ -29,10 +29,9 @@ def span_report(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFra
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
-    from foldwise.llm.personal_data import find_personal_data, fit_span_model
+    from foldwise.llm.personal_data import learn_and_find
 
-    docs = documents(spark, sf_dir)
-    return span_report(find_personal_data(docs, fit_span_model(docs)), "spans", ("email", "ip", "card", "phone"))
+    return span_report(learn_and_find(documents(spark, sf_dir)), "spans", ("email", "ip", "card", "phone"))
 
 
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
