@@ -124,12 +124,13 @@ def log_odds(counts: pa.Table) -> dict[str, float]:
     """Weights from counted beginnings; those that change nothing about their own beginning are left out."""
     rows = sorted(zip(*(counts[name].to_pylist() for name in ("start", "toxic", "clean")), strict=True), key=lambda row: len(row[0]))
     words = [[row[k] for row in rows if len(row[0]) == SHORTEST] for k in (1, 2)]
-    usual = (sum(words[0]) + 1) / (sum(words[0]) + sum(words[1]) + 2)
-    shares, weights = {}, {}
-    for start, toxic, clean in rows:
+    total = sum(words[0]) + sum(words[1]) + 2
+    usual = ((sum(words[0]) + 1) / total, (sum(words[1]) + 1) / total)
+    shares, weights = {}, {}  # of toxic and of clean texts: next to 1, a share no longer tells the other
+    for start, *seen in rows:
         before = shares.get(start[:-1], usual)
-        share = shares[start] = (toxic + PRIOR * before) / (toxic + clean + PRIOR)
-        odds, odds_before = (math.log(x / (1 - x) * (1 - usual) / usual) for x in (share, before))
+        share = shares[start] = tuple((n + PRIOR * x) / (sum(seen) + PRIOR) for n, x in zip(seen, before, strict=True))
+        odds, odds_before = (math.log(x / y * usual[1] / usual[0]) for x, y in (share, before))
         if max(odds, odds_before) > LEAST_ODDS:
             weights[start] = odds
     return weights

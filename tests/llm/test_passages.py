@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from foldwise.llm import phrases, repeated_runs, toxicity
 
@@ -128,3 +129,14 @@ def test_toxic_texts_are_told_from_others(spark):
     assert [(x["first"], x["end"]) for x in scores[-3]["passages"]] == [(1, 2)]
     unfitted = toxicity.fit_toxicity(labelled.limit(0))
     assert toxicity.score_toxicity(labelled, unfitted).first()["score"] == 0.5
+
+
+def test_words_of_toxic_texts_alone_have_finite_weights():
+    whole = "badword$"
+    starts = [whole[:k] for k in range(toxicity.SHORTEST, len(whole) + 1)]
+    n = 100_000
+    counts = pa.table({"start": [*starts, "go"], "toxic": [n] * len(starts) + [0], "clean": [0] * len(starts) + [n]})
+    weights = toxicity.log_odds(counts)
+    assert [*weights] == starts
+    # each further letter makes the odds about n / PRIOR times as large
+    assert np.allclose(np.diff([*weights.values()]), np.log(n / toxicity.PRIOR), atol=0.01)
