@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import selection
 from foldwise.operators import training as tr
 from foldwise.operators.text import dictionary_replace
-from foldwise.plans import numeric_features, texts
+from foldwise.plans import modelling, numeric_features, texts
 from tests.oracle import assert_same
 
 
@@ -87,3 +87,10 @@ def test_embedding_table_follows_the_vocabulary(spark, sf0001):
     for row in rows[2:]:
         assert row["known"] == (row["word"] in vectors)
         assert row["vec"] == pytest.approx(vectors.get(row["word"], [0.0] * 50), rel=1e-6)
+
+
+def test_permuted_rows_carry_one_moved_value(spark, sf0001):
+    out = modelling.permutation_importance(spark, sf0001)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert " map(" not in plan  # no copy of all the values of the other row
+    assert out.count() == 32
