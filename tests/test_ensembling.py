@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +53,20 @@ def test_tune_refuses_rank_metrics(spark, sf0001):
     from foldwise.plans.common import scored_oof
     with pytest.raises(ValueError):
         en.tune_postprocessing(scored_oof(spark, sf0001), metric="auc")
+
+
+def test_best_blend_scores_few_blends_exactly(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(3000):
+        label = int(rng.integers(2))
+        rows.append((i, label, [round(float(np.clip(0.2 * label + rng.normal(0.4, s), 0, 1)), 2) for s in (0.2, 0.3, 0.4)]))
+    df = spark.createDataFrame(rows, "id int, target int, preds array<double>").repartition(3)
+    weights = [list(map(float, w)) for w in rng.dirichlet(np.ones(3), 60)]
+    score = en._score_weight_table
+    all_aucs = score(df, list(enumerate(weights)))
+    scored = []
+    monkeypatch.setattr(en, "_score_weight_table", lambda df, cands: scored.extend(cands) or score(df, cands))
+    best, auc = en.best_blend(df, weights)
+    assert (best, auc) == max(all_aucs.items(), key=lambda item: (item[1], -item[0]))
+    assert len(scored) <= en.FEW_BLENDS
