@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,14 @@ def test_lemmatize_and_entities_run(spark, sf0001):
     assert texts.nearest_words(spark, sf0001).count() <= 25
     assert texts.nb_log_count_ratio(spark, sf0001).count() > 0
     assert texts.encode_sequences(spark, sf0001).where(F.size("ids") != 40).count() == 0
+
+
+def test_terms_of_long_text_take_one_pass(spark):
+    text = "a\n\U0001f600b c" * 20_000
+    began = time.monotonic()
+    df = spark.createDataFrame([(text,), ("ab",), (None,)], "text string")
+    sizes = df.select(F.size(vz.char_terms(F.col("text"))), F.size(vz.word_terms(F.col("text")))).collect()
+    assert [r[0] for r in sizes] == [3 * len(text) - 9, 0, 0]
+    assert time.monotonic() - began < 30
+    found = df.limit(1).select(F.slice(vz.char_terms(F.col("text"), (3,)), 1, 3)).first()[0]
+    assert found == ["a\n\U0001f600", "\n\U0001f600b", "\U0001f600b "]
