@@ -70,3 +70,12 @@ def test_best_blend_scores_few_blends_exactly(spark, monkeypatch):
     best, auc = en.best_blend(df, weights)
     assert (best, auc) == max(all_aucs.items(), key=lambda item: (item[1], -item[0]))
     assert len(scored) <= en.FEW_BLENDS
+
+
+def test_final_blend_scores_few_blends_exactly(spark, sf001, monkeypatch):
+    from foldwise.plans import workflows
+    score, scored = en._score_weight_table, []
+    monkeypatch.setattr(en, "_score_weight_table", lambda rows, cands: scored.extend(cands) or score(rows, cands))
+    blend = workflows.final_blend_submission(spark, sf001)
+    assert blend.where("target < 0 or target > 1").count() == 0
+    assert len(scored) <= 100  # of 600 random and nearby blends
