@@ -79,3 +79,10 @@ def test_final_blend_scores_few_blends_exactly(spark, sf001, monkeypatch):
     blend = workflows.final_blend_submission(spark, sf001)
     assert blend.where("target < 0 or target > 1").count() == 0
     assert len(scored) <= 100  # of 600 random and nearby blends
+
+
+def test_final_blend_reads_saves_once(spark, sf0001):
+    from foldwise.plans.workflows import final_blend_submission
+    blend = final_blend_submission(spark, sf0001)
+    assert not [f for f in blend.inputFiles() if "predictions.parquet" in f]
+    assert blend.where("target between 0 and 1").count() == blend.select("id").distinct().count() > 0
