@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,17 @@ def test_terms_of_long_text_take_one_pass(spark):
     assert time.monotonic() - began < 30
     found = df.limit(1).select(F.slice(vz.char_terms(F.col("text"), (3,)), 1, 3)).first()[0]
     assert found == ["a\n\U0001f600", "\n\U0001f600b", "\U0001f600b "]
+
+
+def test_hybrid_weights_learn_a_factor_for_each_dimension(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from foldwise.plans.workflows import HybridWeights, _joined
+    rows = [(Vectors.sparse(2, {0: 1.0}), Vectors.sparse(2, {0: 1.0, 1: float(i % 4 > 0)}), Vectors.dense([2.0 * i]), Vectors.dense([1.0]))
+            for i in range(4)] + [(Vectors.sparse(2, {}), Vectors.sparse(2, {}), Vectors.dense([0.0]), Vectors.dense([1.0]))]
+    data = spark.createDataFrame(rows, ["words", "chars", "stats_raw", "emb"])
+    data = data.select("stats_raw", _joined("words", "chars", "stats_raw", "emb").alias("raw"))
+    assert not data.schema["raw"].metadata  # a description of every dimension would fill the memory
+    factors = HybridWeights(2).fit(data).getScalingVec().toArray()
+    spread = np.std([0.0, 2.0, 4.0, 6.0, 0.0], ddof=1)
+    assert np.allclose(factors, [np.log(6 / 5), 0.0, np.log(6 / 5), np.log(6 / 4), 1 / spread, 0.6])
