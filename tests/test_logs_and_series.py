@@ -57,3 +57,16 @@ def test_series_regression_recovers_plant(spark):
     model, _ = ts.series_regression(df, ["a", "b"], 150)
     r = model.first()
     assert r["eval_corr"] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_distinct_counts_keep_narrow_rows(spark, capsys):
+    from foldwise.operators.events import entity_aggregates
+    rows = [("a", 1, 5, 10, "Input", "q", "q", "q", 3, 1), ("a", 2, 6, 20, "Input", "q", None, "=", 4, 1),
+            (None, 1, 7, 30, None, None, None, None, None, None)]
+    log = spark.createDataFrame(rows, "id string, event_id long, up_time long, action_time long, activity string, down_event string, "
+                                      "up_event string, text_change string, cursor_position long, word_count long")
+    found = entity_aggregates(log)
+    counts = {r["id"]: tuple(v for c, v in r.asDict().items() if c.endswith("_nunique")) for r in found.collect()}
+    assert counts == {"a": (1, 1, 1, 2, 2, 1), None: (0, 0, 0, 0, 0, 0)}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # which holds every aggregate for each different value
