@@ -9,18 +9,20 @@ into batches, and a replayed batch after a restart changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.sequence import earlier, positions
 from foldwise.session import is_folder
 from foldwise.sources.tables import SCHEMAS, table_path
-from foldwise.streaming.logs import append_batch, job_dirs, latest_by, read_log, run_available
+from foldwise.streaming.logs import append_batch, job_dirs, latest_by, read_log, read_touched, run_available
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """New files of a table: the parts of its folder, or name*.parquet beside the other tables."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+def _stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 20) -> DataFrame:
+    """New files of a table: the parts of its folder, or name*.parquet beside the other tables.
+
+    A batch takes files up to ``batch_bytes``, at least one, so that many small files don't make many batches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_folder(spark, table_path(data_dir, name)):
         return reader.parquet(table_path(data_dir, name))
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir.rstrip("/"))
@@ -61,32 +63,43 @@ def bar_stream_candles(spark: SparkSession, data_dir: str, width: int = 300) ->
 
 
 def essay_progress(events: DataFrame, pause_ms: int = 2000) -> DataFrame:
-    """Per essay: distinct events, last event id, its word count, long pauses and typing span."""
-    pos = positions(events.select("id", "event_id", "down_time", "up_time", "word_count"), ["id"], "event_id")
-    gaps = earlier(pos, ["id"], [1], ["up_time"])
-    return gaps.groupBy("id").agg(
+    """Per essay: distinct events, last event id, its word count, long pauses and typing span.
+
+    Events are reduced in stretches of 4,096 event ids, so that a long essay is spread over
+    many tasks; what is left to compare are the ends of neighbouring stretches.
+    """
+    stretch, essay = Window.partitionBy("id", "_stretch").orderBy("event_id"), Window.partitionBy("id").orderBy("_stretch")
+    stretches = events.withColumn("_stretch", F.shiftright(F.col("event_id").cast("long"), 12)) \
+        .withColumn("_up_before", F.lag("up_time").over(stretch)).groupBy("id", "_stretch").agg(
         F.count(F.lit(1)).alias("events"), F.max("event_id").alias("last_event_id"),
         F.max_by("word_count", "event_id").alias("words"),
-        F.count_if(F.col("down_time") - F.col("up_time_1") > pause_ms).alias("long_pauses"),
-        (F.max("up_time") - F.min("down_time")).alias("typing_ms"))
+        F.count_if(F.col("down_time") - F.col("_up_before") > pause_ms).alias("long_pauses"),
+        F.min("down_time").alias("_start"), F.max("up_time").alias("_end"),
+        F.min_by("down_time", "event_id").alias("_first_down"), F.max_by("up_time", "event_id").alias("_last_up"))
+    pause_between = F.col("_first_down") - F.lag("_last_up").over(essay) > pause_ms
+    return stretches.withColumn("_between", pause_between).groupBy("id").agg(
+        F.sum("events").alias("events"), F.max("last_event_id").alias("last_event_id"),
+        F.max_by("words", "last_event_id").alias("words"),
+        (F.sum("long_pauses") + F.count_if("_between")).alias("long_pauses"),
+        (F.max("_end") - F.min("_start")).alias("typing_ms"))
 
 
 def keystroke_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-essay progress from a stream of keystroke events (late and repeated events absorbed)."""
+    """Running per-essay progress from a stream of keystroke events (late and repeated events absorbed).
+
+    The progress of the essays in a batch is worked out anew from the batches that hold events of them.
+    """
     checkpoint, logs = job_dirs(spark, "keystroke_stream_progress", table_path(data_dir, "keystrokes"))
-    schema = SCHEMAS["keystrokes"]
+    out_schema = "id string, events bigint, last_event_id bigint, words bigint, long_pauses bigint, " \
+                 "typing_ms bigint, version bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(["id", "event_id"])
-        append_batch(distinct, logs + "/events", batch_id)
-        seen = read_log(spark, logs + "/events", schema).dropDuplicates(["id", "event_id"])
-        touched = distinct.select("id").distinct()
-        fresh = essay_progress(seen.join(touched, "id", "left_semi"))
-        append_batch(fresh.withColumn("version", F.lit(batch_id)), logs + "/progress", batch_id)
+        append_batch(batch.dropDuplicates(["id", "event_id"]), logs + "/events", batch_id)
+        states = read_log(spark, logs + "/progress", out_schema)
+        seen = read_touched(spark, logs + "/events", SCHEMAS["keystrokes"], batch_id, states, ["id", "event_id"], ["id"])
+        append_batch(essay_progress(seen).withColumn("version", F.lit(batch_id)), logs + "/progress", batch_id)
 
     run_available(_stream(spark, data_dir, "keystrokes"), checkpoint, handle)
-    out_schema = "id string, events bigint, last_event_id bigint, words bigint, long_pauses bigint, " \
-                 "typing_ms bigint, version bigint"
     return latest_by(read_log(spark, logs + "/progress", out_schema), ["id"], "version").select(
         "id", F.col("events").cast("long"), "last_event_id", "words", F.col("long_pauses").cast("long"), "typing_ms")
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.session import list_dirs, path_exists, stable_dir
@@ -24,10 +25,10 @@ def job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     return base + "/checkpoint", base + "/logs"
 
 
-def _complete_attempts(spark: SparkSession, log: str) -> list[str]:
-    """One complete attempt folder per batch (the first in name order)."""
+def _complete_attempts(spark: SparkSession, log: str, batches: Collection[int] | None = None) -> list[str]:
+    """One complete attempt folder per batch (the first in name order), of all batches or the given ones."""
     out = []
-    for b in list_dirs(spark, log):
+    for b in list_dirs(spark, log) if batches is None else [f"batch={i}" for i in sorted(batches)]:
         if not b.startswith("batch="):
             continue
         done = [a for a in list_dirs(spark, f"{log}/{b}") if path_exists(spark, f"{log}/{b}/{a}/_SUCCESS")]
@@ -50,14 +51,34 @@ def append_batch(df: DataFrame, log: str, batch_id: int) -> bool:
     return True
 
 
-def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
-    """All complete batches of a log (empty with ``schema`` when none)."""
-    paths = _complete_attempts(spark, log) if path_exists(spark, log) else []
+def read_log(spark: SparkSession, log: str, schema, batches: Collection[int] | None = None) -> DataFrame:
+    """The complete batches of a log, all or the given ones (empty with ``schema`` when none)."""
+    paths = _complete_attempts(spark, log, batches) if path_exists(spark, log) else []
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_touched(spark: SparkSession, log: str, schema, batch_id: int, states: DataFrame, row_keys: Sequence[str],
+                 keys: Sequence[str], derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """All distinct rows so far of the ``keys`` that a batch holds; rows with a null key are left out.
+
+    ``states`` has ``keys`` and ``version``, the number of each batch that held rows of
+    them, so only batches that share a key with this one are read. ``derived``
+    gives keys that are no columns of the log.
+    """
+    def rows(batches: Collection[int]) -> DataFrame:
+        return read_log(spark, log, schema, batches).withColumns(dict(derived or {})).dropna(subset=list(keys))
+
+    own = rows([batch_id])
+    touched = own.select(*keys).distinct()
+    shared = states.where(F.col("version") < batch_id).join(touched, list(keys), "left_semi").select("version").distinct()
+    earlier = [row["version"] for row in shared.collect()]  # one number for each batch
+    if not earlier:
+        return own
+    return rows([*earlier, batch_id]).join(touched, list(keys), "left_semi").dropDuplicates(list(row_keys))
+
+
 def run_available(stream: DataFrame, checkpoint: str, handle) -> None:
     """Process everything available now in micro-batches through ``handle(batch_df, batch_id)``."""
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
