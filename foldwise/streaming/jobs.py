@@ -41,23 +41,22 @@ def bar_stream_candles(spark: SparkSession, data_dir: str, width: int = 300) ->
     """Five-minute candles per asset, maintained from a stream of bars (late and repeated bars absorbed).
 
     Each batch appends its distinct bars to the bar log; candles of the
-    windows it touches are recomputed from the log and appended to the candle
-    log, whose latest entry per (asset, window) is the current candle.
+    windows it touches are recomputed from the batches that hold bars of them and appended to
+    the candle log, whose latest entry per (asset, window) is the current candle.
     """
     checkpoint, logs = job_dirs(spark, "bar_stream_candles", table_path(data_dir, "bars"))
-    bar_schema = SCHEMAS["bars"]
+    schema = "asset_id bigint, window_start bigint, open double, high double, low double, close double, " \
+             "volume double, bars bigint, version bigint"
+    window = {"window_start": F.col("timestamp") - F.pmod("timestamp", F.lit(width))}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(["asset_id", "timestamp"])
-        append_batch(distinct, logs + "/bars", batch_id)
-        seen = read_log(spark, logs + "/bars", bar_schema).dropDuplicates(["asset_id", "timestamp"])
-        touched = distinct.select("asset_id", (F.col("timestamp") - F.pmod("timestamp", F.lit(width))).alias("window_start")).distinct()
-        fresh = candles_from_bars(seen, width).join(touched, ["asset_id", "window_start"], "left_semi")
-        append_batch(fresh.withColumn("version", F.lit(batch_id)), logs + "/candles", batch_id)
+        append_batch(batch.dropDuplicates(["asset_id", "timestamp"]), logs + "/bars", batch_id)
+        states = read_log(spark, logs + "/candles", schema)
+        seen = read_touched(spark, logs + "/bars", SCHEMAS["bars"], batch_id, states, ["asset_id", "timestamp"],
+                            ["asset_id", "window_start"], window)
+        append_batch(candles_from_bars(seen, width).withColumn("version", F.lit(batch_id)), logs + "/candles", batch_id)
 
     run_available(_stream(spark, data_dir, "bars"), checkpoint, handle)
-    schema = "asset_id bigint, window_start bigint, open double, high double, low double, close double, " \
-             "volume double, bars bigint, version bigint"
     return latest_by(read_log(spark, logs + "/candles", schema), ["asset_id", "window_start"], "version").select(
         "asset_id", "window_start", "open", "high", "low", "close", "volume", F.col("bars").cast("long"))
 

@@ -26,6 +26,7 @@ def file_by_file(monkeypatch):
 
 @pytest.mark.parametrize("name,table,sql,keys", [
     ("keystroke_stream_progress", "keystrokes", jobs.KEYSTROKE_STREAM_PROGRESS_SQL, ["id"]),
+    ("bar_stream_candles", "bars", jobs.BAR_STREAM_CANDLES_SQL, ["asset_id", "window_start"]),
 ])
 def test_late_and_repeated_rows_in_later_batches(spark, sf0001, tmp_path, file_by_file, name, table, sql, keys):
     rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
